@@ -1,0 +1,24 @@
+"""Joining small reference lists.
+
+A reference list (airports, carriers) is broadcast to every task only after
+its row count has been checked against a bound; above the bound the join is
+left to Spark's planner, which shuffles both sides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference list, in rows, that is broadcast to every task.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def small_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Counting a reference list is one cheap scan of a small table; the bound
+    keeps a list that grows by mistake from being copied to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
