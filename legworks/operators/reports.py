@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legworks import functions as lf
+from legworks.functions.sql import delay_bucket_sql, lenient_int_sql, null_tokens_sql
 from legworks.operators.dims import small_dimension
 
 _NOT_CANCELLED = F.coalesce(F.col("cancelled"), F.lit(False)) == F.lit(False)
@@ -263,3 +264,14 @@ def distinct_tails_approx(legs: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("legs"),
              F.approx_count_distinct(tail, rsd).cast("double").alias("tails_estimate"))
     )
+
+
+# Flights per route and delay bucket for the 2025-07-15 landing, in SQL.
+ROUTE_BUCKET_COUNTS_SQL = f"""
+SELECT concat_ws('→', upper({null_tokens_sql('origin')}), upper({null_tokens_sql('dest')})) AS route,
+       {delay_bucket_sql(lenient_int_sql('arr_delay_minutes'))} AS delay_bucket,
+       count(*) AS flights
+FROM flight_rows
+WHERE ingest_date = DATE '2025-07-15'
+GROUP BY ALL
+"""

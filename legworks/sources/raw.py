@@ -169,6 +169,20 @@ def strict_typing(text: DataFrame) -> DataFrame:
     return guarded.withColumns({name: value for name, (_, value) in checks.items()})
 
 
+def strict_value_failure(text: DataFrame) -> DataFrame:
+    """Adds ``bad_value``: the first column whose text breaks the strict read, or null."""
+    checks = {c.name: _strict(c.name, c.kind) for c in S.FLIGHT_COLUMNS}
+    first_bad = F.coalesce(*[F.when(~ok, F.lit(name)) for name, (ok, _) in checks.items()])
+    return text.withColumn("bad_value", first_bad)
+
+
+def parse_csv_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
+    """The 27 text fields of CSV data lines held in a column (double quotes group a field)."""
+    parsed = F.from_csv(F.col(line_column), S.flight_text_schema().simpleString(),
+                        {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    return lines.withColumn("_fields", parsed).select("*", "_fields.*").drop("_fields")
+
+
 def strict_csv_scan(spark: SparkSession, paths: str | list[str], *, base_path: str | None = None) -> DataFrame:
     """Read landed CSV against the fixed typed schema, failing on any malformed input.
 
