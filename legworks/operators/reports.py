@@ -16,7 +16,8 @@ from legworks import functions as lf
 from legworks.functions.sql import delay_bucket_sql, lenient_int_sql, null_tokens_sql
 from legworks.operators.dims import small_dimension
 
-_NOT_CANCELLED = F.coalesce(F.col("cancelled"), F.lit(False)) == F.lit(False)
+def _not_cancelled() -> F.Column:
+    return F.coalesce(F.col("cancelled"), F.lit(False)) == F.lit(False)
 
 
 def _count_if(cond) -> F.Column:
@@ -75,7 +76,7 @@ def airport_daily_traffic(legs: DataFrame) -> DataFrame:
 def route_delay_stats(legs: DataFrame) -> DataFrame:
     """Arrival delay statistics per route over legs not cancelled."""
     d = F.col("arr_delay_minutes")
-    flown = legs.where(_NOT_CANCELLED)
+    flown = legs.where(_not_cancelled())
     return (
         flown.groupBy("route")
         .agg(
@@ -102,7 +103,7 @@ def top_delayed_routes(legs: DataFrame, top: int = 10, min_legs: int = 20) -> Da
     """
     d = F.col("arr_delay_minutes")
     per_route = (
-        legs.where(_NOT_CANCELLED & d.isNotNull())
+        legs.where(_not_cancelled() & d.isNotNull())
         .groupBy(F.year("flight_date").alias("year"), F.month("flight_date").alias("month"), "route")
         .agg(F.count(F.lit(1)).alias("n"), F.avg(d.cast("double")).alias("mean_arr_delay"))
         .where(F.col("n") >= min_legs)
