@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from legworks import schema as S
 from legworks.functions import parse as lp
+from legworks.operators import landing as L
 
 DATASET = "flight_delays"
 
@@ -104,33 +105,46 @@ def land_raw_batch(
     return out
 
 
-def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """First line of every file under ``paths``, one row per file.
+def check_shape(spark: SparkSession, paths: list[str]) -> None:
+    """Fail unless every file's first line is the canonical header and every other non-blank line has 27 fields.
 
-    Lines of the first split of each file carry increasing ids within the
-    task, so the smallest id per file is its first line.
+    One scan of the files as text: per file, the first line (smallest line
+    id within the file's first split) is compared exactly -- the CSV
+    reader's own header check ignores case -- and data lines are counted
+    with commas inside double quotes not separating. The CSV reader cannot
+    be trusted with field counts, because it pads or drops fields for the
+    columns it was asked for.
     """
-    lines = (
-        spark.read.text(paths)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("file_path"), "value",
-                F.monotonically_increasing_id().alias("_id"))
-    )
-    return lines.groupBy("file_path").agg(F.min_by("value", "_id").alias("header"))
-
-
-def check_headers(spark: SparkSession, paths: list[str]) -> None:
-    """Fail when any file's first line is not the 27 canonical names, in order and case."""
     canonical = ",".join(S.FLIGHT_NAMES)
-    bad = (
-        _first_lines(spark, paths)
-        .where(F.regexp_replace("header", r"\r\z", "") != F.lit(canonical))
+    text = L.strip_line_end(F.col("value"))
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        text.alias("line"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_id"),
+    )
+    per_file = lines.groupBy("file_path").agg(
+        F.min_by("line", "_id").alias("header"),
+        F.min("_id").alias("_first"),
+    )
+    bad_lines = (
+        lines.join(per_file.select("file_path", "_first"), "file_path")
+        .where((F.col("_id") != F.col("_first")) & (F.col("line") != ""))
+        .where(L.quoted_field_count(F.col("line")) != L.EXPECTED_FIELDS)
+        .groupBy("file_path").agg(F.count(F.lit(1)).alias("bad_lines"))
+    )
+    problems = (
+        per_file.join(bad_lines, "file_path", "left")
+        .where((F.col("header") != F.lit(canonical)) | F.col("bad_lines").isNotNull())
+        .select("file_path", (F.col("header") != F.lit(canonical)).alias("bad_header"), "bad_lines")
         .limit(5)
         .collect()
     )
-    if bad:
-        files = ", ".join(r["file_path"] for r in bad)
-        raise MalformedLandingError(f"header is not the canonical flight header in: {files}")
+    if problems:
+        detail = "; ".join(
+            f"{r['file_path']}: " + ("wrong header" if r["bad_header"] else f"{r['bad_lines']} line(s) without 27 fields")
+            for r in problems
+        )
+        raise MalformedLandingError(f"landing files break the CSV contract: {detail}")
 
 
 def _strict(name: str, kind: str) -> tuple[Column, Column]:
@@ -186,12 +200,12 @@ def parse_csv_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
 def strict_csv_scan(spark: SparkSession, paths: str | list[str], *, base_path: str | None = None) -> DataFrame:
     """Read landed CSV against the fixed typed schema, failing on any malformed input.
 
-    The header is checked exactly (``enforceSchema=false`` would compare
-    names without case), a line with the wrong field count fails the scan,
-    and each value must parse as its declared type.
+    A text scan first checks every file's header exactly and every line's
+    field count (:func:`check_shape`); the typed read then fails on the first
+    value that does not have its declared form.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    check_headers(spark, paths)
+    check_shape(spark, paths)
     reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("enforceSchema", "false")
     schema = S.flight_text_schema()
     if base_path:
