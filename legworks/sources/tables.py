@@ -25,8 +25,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the session has cores over all of them.
+
+    A small landing table can arrive as one Parquet row group, which Spark
+    reads in one task; the cleaning that follows is CPU-bound per row, so a
+    round-robin repartition puts every core to work. A large table already
+    has more splits than cores and is left as it is, with no shuffle.
+    """
+    cores = spark_cores(df.sparkSession)
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def spark_cores(spark: SparkSession) -> int:
+    return int(spark.sparkContext.defaultParallelism)
+
+
 def flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "flight_rows")
+    """Landed flight rows, spread over the session's cores when the table is small."""
+    return spread(read_table(spark, tables_dir, "flight_rows"))
 
 
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
