@@ -56,18 +56,22 @@ def write_processed(
     return int(obs.get["rows"])
 
 
-def replace_day(df: DataFrame, path: str, run_date: str | _dt.date) -> int:
+def replace_day(df: DataFrame, path: str, run_date: str | _dt.date, *, count_rows: bool = True) -> int | None:
     """Replace every partition of one day, including origins the new rows no longer have.
 
     The day's folder is overwritten statically with the new rows partitioned
-    by origin; other days are never touched.
+    by origin; other days are never touched. Returns the rows written, observed
+    during the write, unless ``count_rows`` is off (inside a stream's
+    micro-batch, where observations are not delivered).
     """
     d = parse_run_date(run_date)
     day_path = f"{path.rstrip('/')}/year={d.year}/month={d.month}/day={d.day}"
-    obs = Observation("replaced")
     rows = df.where(
         (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
-    ).drop("year", "month", "day").observe(obs, F.count(F.lit(1)).alias("rows"))
+    ).drop("year", "month", "day")
+    obs = Observation("replaced") if count_rows else None
+    if obs is not None:
+        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
     (
         rows.hint("rebalance", "origin")
         .write.mode("overwrite")
@@ -75,7 +79,7 @@ def replace_day(df: DataFrame, path: str, run_date: str | _dt.date) -> int:
         .partitionBy("origin")
         .parquet(day_path)
     )
-    return int(obs.get["rows"])
+    return int(obs.get["rows"]) if obs is not None else None
 
 
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
