@@ -25,7 +25,6 @@ from legworks.operators.curate import curate_flights, keep_latest
 from legworks.operators.projection import canonical_projection, origin_sentinel, parse_run_date
 from legworks.sources import processed as P
 from legworks.sources import raw as RAW
-from legworks.workspace import checkpoint_root
 
 
 def load_day(spark: SparkSession, raw_root: str, processed_path: str, run_date: str) -> int:
@@ -219,9 +218,10 @@ def merge_batch(spark: SparkSession, batch_legs: DataFrame, table_path: str) ->
 
     Only the flight-date partitions the batch touches are read, merged with
     the batch (newest version per key wins, so merging a batch twice or out
-    of order changes nothing) and replaced. The merged partitions are
-    checkpointed to the shared checkpoint folder first, which cuts their
-    lineage to the table being overwritten.
+    of order changes nothing) and replaced. Dynamic replacement writes to a
+    staging folder and swaps partitions only when every task has finished
+    reading, so reading and replacing the same partitions in one job is safe,
+    and a lost executor only re-reads the untouched originals.
     """
     data_path = f"{table_path.rstrip('/')}/legs"
     touched = batch_legs.select("flight_date").distinct()
@@ -230,8 +230,7 @@ def merge_batch(spark: SparkSession, batch_legs: DataFrame, table_path: str) ->
         combined = existing.unionByName(batch_legs.select(*_leg_table_schema().fieldNames()))
     else:
         combined = batch_legs.select(*_leg_table_schema().fieldNames())
-    checkpoint_root(spark)
-    merged = keep_latest(combined).checkpoint(eager=True)
+    merged = keep_latest(combined)
     (
         merged.hint("rebalance", "flight_date")
         .write.mode("overwrite")
