@@ -18,8 +18,9 @@ from legworks.functions.text import trim_spaces
 TRUE_WORDS: tuple[str, ...] = ("1", "true", "t", "yes", "y")
 FALSE_WORDS: tuple[str, ...] = ("0", "false", "f", "no", "n")
 
-# Commas and ASCII white space are dropped from numbers before parsing.
-_NUMBER_NOISE = r"[,\s]"
+# Commas and ASCII white space (space, tab, line feed, vertical tab, form
+# feed, carriage return) are dropped from numbers before parsing.
+_NUMBER_NOISE = ", \t\n\x0b\f\r"
 _INT_TEXT = r"\A[+-]?(\d+(\.\d+)?|\.\d+)\z"
 _DECIMAL_TEXT = r"(?i)\A[+-]?(\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?\z"
 _NAN_TEXT = r"(?i)\Anan\z"
@@ -48,7 +49,7 @@ UTC_TIMESTAMP_FORMAT: tuple[str, str] = (
 
 
 def _strip_number_noise(c: Column) -> Column:
-    return F.regexp_replace(c, _NUMBER_NOISE, "")
+    return F.translate(c, _NUMBER_NOISE, "")
 
 
 def lenient_int(c: Column) -> Column:
@@ -59,9 +60,8 @@ def lenient_int(c: Column) -> Column:
     zero. Exponents, junk and values outside the 32-bit range give null.
     """
     s = _strip_number_noise(c)
-    sign = F.regexp_extract(s, r"\A([+-]?)", 1)
-    digits = F.regexp_extract(s, r"\A[+-]?(\d*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+    whole = F.substring_index(s, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(s.rlike(_INT_TEXT), whole.try_cast("int"))
 
 

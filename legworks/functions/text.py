@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 # Values that mean "no value" once trimmed and lower-cased.
 NULL_TOKENS: tuple[str, ...] = ("", "na", "n/a", "null", "none", "nan")
+_LONGEST_TOKEN = max(len(t) for t in NULL_TOKENS)
 
 
 def trim_spaces(c: Column) -> Column:
-    """Remove U+0020 spaces at both ends; tabs and no-break spaces stay."""
-    return F.trim(c, F.lit(" "))
+    """Remove U+0020 spaces at both ends; tabs and no-break spaces stay (Spark's ``trim``)."""
+    return F.trim(c)
 
 
 def null_tokens(c: Column) -> Column:
@@ -21,7 +22,9 @@ def null_tokens(c: Column) -> Column:
     becomes null and ``"n.a."`` is left alone.
     """
     t = trim_spaces(c)
-    return F.when(~F.lower(t).isin(*NULL_TOKENS), t)
+    # Every token is at most four characters, so longer text skips the lower-casing.
+    token = (F.length(t) <= F.lit(_LONGEST_TOKEN)) & F.lower(t).isin(*NULL_TOKENS)
+    return F.when(~token, t)
 
 
 def upper_code(c: Column) -> Column:
