@@ -1,0 +1 @@
+"""Restartable Structured Streaming flows over the landing area."""
