@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from legworks import functions as lf
 from legworks import schema as S
 from legworks.functions.flight import rounded_minutes_between
+from legworks.functions.sql import lenient_int_sql, null_tokens_sql
 
 ALLOWED_CANCELLATION_CODES: tuple[str, ...] = ("WX", "MX", "ATC", "NA")
 AIRLINE_CODE_TEXT = r"\A[A-Z]{2,3}\z"
@@ -430,3 +431,27 @@ def quality_trend(raw: DataFrame, by: list[str]) -> DataFrame:
         _count_true(flags["cancellation"]).alias("cancellation_failed"),
         _count_true(diversion).alias("diversion_warned"),
     )
+
+
+# Missing required values per column, in SQL.
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS column_name, CAST(count(*) AS BIGINT) AS checked_rows, "
+    f"CAST(count_if({null_tokens_sql(n)} IS NULL) AS BIGINT) AS failed_rows FROM flight_rows"
+    for n in S.REQUIRED_NAMES
+)
+
+# Code formats on the landed text, in SQL.
+CHECK_CODE_FORMATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS column_name, CAST(count({n}) AS BIGINT) AS checked_rows, "
+    f"CAST(count_if({n} IS NOT NULL AND NOT regexp_full_match({n}, '{rx}')) AS BIGINT) AS failed_rows "
+    "FROM flight_rows"
+    for n, rx in (("airline_code", "[A-Z]{2,3}"), ("origin", "[A-Z]{3}"), ("dest", "[A-Z]{3}"))
+)
+
+# Range rules on leniently read integers, in SQL.
+CHECK_RANGES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS column_name, CAST(count({lenient_int_sql(n)}) AS BIGINT) AS checked_rows, "
+    f"CAST(count_if({lenient_int_sql(n)} {'<= 0' if n in POSITIVE_NAMES else '< 0'}) AS BIGINT) AS failed_rows "
+    "FROM flight_rows"
+    for n in NON_NEGATIVE_NAMES + POSITIVE_NAMES
+)
