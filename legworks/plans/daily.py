@@ -292,6 +292,6 @@ def quarantine_load(
     obs = Observation("quarantined")
     bad = flagged.where(F.size("reasons") > 0).observe(obs, F.count(F.lit(1)).alias("rows"))
     good = flagged.where(F.size("reasons") == 0).drop("reasons")
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     loaded = P.write_processed(curate_flights(good, run_date), processed_path)
     return int(obs.get["rows"]), loaded
