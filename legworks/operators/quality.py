@@ -297,17 +297,24 @@ def _keyed(raw: DataFrame) -> DataFrame:
 def check_primary_key(raw: DataFrame) -> DataFrame:
     """Keys held by two or more rows, with occurrences and distinct raw versions.
 
-    Two aggregations, both with map-side combining: rows are first counted
-    per key and raw content, then per key. A key held by a third of all rows
-    is pre-combined in every task before anything crosses the network.
+    Keys are counted first on the six key columns alone, a narrow
+    aggregation with map-side combining, so a key held by a third of all
+    rows is pre-combined in every task. Only rows of repeated keys -- found
+    by a semi-join that adaptive execution splits when a key is hot -- are
+    then grouped by their full raw content to count versions.
     """
-    raw_names = [f"_raw_{n}" for n in S.FLIGHT_NAMES]
-    per_version = _keyed(raw).groupBy(*S.LEG_KEY, *raw_names).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_version.groupBy(*S.LEG_KEY)
-        .agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("versions"))
+    keyed = _keyed(raw)
+    repeated = (
+        keyed.groupBy(*S.LEG_KEY).agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
+    raw_names = [f"_raw_{n}" for n in S.FLIGHT_NAMES]
+    versions = (
+        keyed.join(repeated.select(*S.LEG_KEY), list(S.LEG_KEY), "left_semi")
+        .groupBy(*S.LEG_KEY, *raw_names).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*S.LEG_KEY).agg(F.count(F.lit(1)).alias("versions"))
+    )
+    return repeated.join(versions, list(S.LEG_KEY)).select(*S.LEG_KEY, "occurrences", "versions")
 
 
 def primary_key_totals(raw: DataFrame) -> DataFrame:
