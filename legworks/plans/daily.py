@@ -5,7 +5,7 @@ partitions it has rows for. Around it sit the gated load (readiness, rule
 gate, load, verification), the dry run, the backfill of queued requests,
 the replacement of a whole run date, the flight-date reload that never lets
 a late row wipe earlier rows, and the keyed merge of late corrections.
-Every load is a handful of Spark actions over one day's data; the driver
+Every load is a handful of Spark actions over one day's data; Spark's driver
 only sequences them and collects tiny reports.
 """
 
