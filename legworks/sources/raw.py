@@ -115,27 +115,15 @@ def check_shape(spark: SparkSession, paths: list[str]) -> None:
     be trusted with field counts, because it pads or drops fields for the
     columns it was asked for.
     """
-    canonical = ",".join(S.FLIGHT_NAMES)
-    text = L.strip_line_end(F.col("value"))
     lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
-        text.alias("line"),
+        L.strip_line_end(F.col("value")).alias("line"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_id"),
     )
-    per_file = lines.groupBy("file_path").agg(
-        F.min_by("line", "_id").alias("header"),
-        F.min("_id").alias("_first"),
-    )
-    bad_lines = (
-        lines.join(per_file.select("file_path", "_first"), "file_path")
-        .where((F.col("_id") != F.col("_first")) & (F.col("line") != ""))
-        .where(L.quoted_field_count(F.col("line")) != L.EXPECTED_FIELDS)
-        .groupBy("file_path").agg(F.count(F.lit(1)).alias("bad_lines"))
-    )
     problems = (
-        per_file.join(bad_lines, "file_path", "left")
-        .where((F.col("header") != F.lit(canonical)) | F.col("bad_lines").isNotNull())
-        .select("file_path", (F.col("header") != F.lit(canonical)).alias("bad_header"), "bad_lines")
+        L.file_shape(lines)
+        .where(~F.col("header_ok") | (F.col("bad_lines") > 0))
+        .select("file_path", (~F.col("header_ok")).alias("bad_header"), "bad_lines")
         .limit(5)
         .collect()
     )
