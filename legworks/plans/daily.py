@@ -143,8 +143,12 @@ def backfill_run_dates(spark: SparkSession, flight_rows: DataFrame, requests: Da
     ordered = requests.select("request_id", "run_date", "partition_by").orderBy(
         "requested_ts", "request_id"
     ).collect()
+    # A request for a date with nothing landed writes nothing; its load is skipped.
+    landed = {r["ingest_date"] for r in flight_rows.select("ingest_date").distinct().collect()}
     for req in ordered:
         day = req["run_date"]
+        if day not in landed:
+            continue
         curated = curate_flights(_day(flight_rows, day), day, partition_by=req["partition_by"])
         P.write_processed(curated, processed_path)
 

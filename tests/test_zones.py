@@ -132,3 +132,30 @@ def test_upsert_is_repeatable(spark, scratch):
     D.merge_batch(spark, D.keyed_legs(rows.where(F.col("file_id") == 1)), table)
     again = sorted((r.flight_number, r.arr_delay_minutes) for r in D.read_leg_table(spark, table).collect())
     assert again == got
+
+
+def test_backfill_replays_requests_in_order(spark, scratch):
+    import datetime as dt
+
+    rows = text_rows(spark, [
+        leg(file_id=1, ingest_date="2025-07-15"),
+        leg(file_id=1, ingest_date="2025-07-15", origin="CCC", flight_date=None),
+        leg(file_id=2, ingest_date="2025-07-16", flight_date="2025-07-14", flight_number="9"),
+    ])
+    requests = spark.createDataFrame([
+        (1, dt.date(2025, 7, 15), dt.datetime(2025, 7, 15, 2), True, "run_date"),
+        (2, dt.date(2025, 7, 16), dt.datetime(2025, 7, 16, 2), True, "flight_date"),
+        (3, dt.date(2025, 7, 20), dt.datetime(2025, 7, 20, 2), False, "run_date"),
+        (4, dt.date(2025, 7, 15), dt.datetime(2025, 7, 21, 2), True, "flight_date"),
+    ], "request_id long, run_date date, requested_ts timestamp, validate boolean, partition_by string")
+    zone = os.path.join(scratch, "zone")
+    D.backfill_run_dates(spark, rows, requests, zone)
+    counts = {tuple(r[:4]): r.row_count for r in P.partition_counts(spark, zone).collect()}
+    # Request 4 replaces the 2025-07-14 partition that request 2 wrote; the leg without a
+    # flight date lands with null year, month and day.
+    assert counts == {
+        (None, None, None, "CCC"): 1,
+        (2025, 7, 14, "AAA"): 1,
+        (2025, 7, 15, "AAA"): 1,
+        (2025, 7, 15, "CCC"): 1,
+    }
