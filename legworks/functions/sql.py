@@ -14,8 +14,11 @@ def null_tokens_sql(col: str) -> str:
     return f"(CASE WHEN lower(trim({col}, ' ')) IN ({tokens}) THEN NULL ELSE trim({col}, ' ') END)"
 
 
+_NUMBER_NOISE_SQL = "'[,\\s\\x0B]'"
+
+
 def lenient_int_sql(col: str) -> str:
-    s = f"regexp_replace({col}, '[,\\s]', '', 'g')"
+    s = f"regexp_replace({col}, {_NUMBER_NOISE_SQL}, '', 'g')"
     return (
         f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)') "
         f"THEN TRY_CAST(regexp_extract({s}, '^([+-]?[0-9]*)', 1) || "
@@ -23,6 +26,17 @@ def lenient_int_sql(col: str) -> str:
     )
 
 
+def lenient_double_sql(col: str) -> str:
+    s = f"regexp_replace({col}, {_NUMBER_NOISE_SQL}, '', 'g')"
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '(?i)[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)(e[+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({s} AS DOUBLE) "
+        f"WHEN regexp_full_match({s}, '(?i)nan') THEN CAST('NaN' AS DOUBLE) "
+        f"WHEN regexp_full_match({s}, '(?i)[+]?inf(inity)?') THEN CAST('Infinity' AS DOUBLE) "
+        f"WHEN regexp_full_match({s}, '(?i)-inf(inity)?') THEN CAST('-Infinity' AS DOUBLE) END)"
+    )
+
+
 def multi_format_date_sql(col: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) "
