@@ -45,6 +45,17 @@ def multi_format_date_sql(col: str) -> str:
     )
 
 
+def multi_format_timestamp_sql(col: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') "
+        f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%Y-%m-%dT%H:%M:%S') "
+        f"WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%m/%d/%Y %H:%M') END)"
+    )
+
+
 def lenient_bool_sql(col: str) -> str:
     t = f"lower(trim({col}, ' '))"
     return (

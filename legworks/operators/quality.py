@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from legworks import functions as lf
 from legworks import schema as S
 from legworks.functions.flight import rounded_minutes_between
-from legworks.functions.sql import lenient_int_sql, null_tokens_sql
+from legworks.functions.sql import lenient_bool_sql, lenient_int_sql, multi_format_timestamp_sql, null_tokens_sql
 
 ALLOWED_CANCELLATION_CODES: tuple[str, ...] = ("WX", "MX", "ATC", "NA")
 AIRLINE_CODE_TEXT = r"\A[A-Z]{2,3}\z"
@@ -462,3 +462,30 @@ CHECK_RANGES_SQL = "\nUNION ALL\n".join(
     "FROM flight_rows"
     for n in NON_NEGATIVE_NAMES + POSITIVE_NAMES
 )
+
+# Cancellation codes against the cancelled flag, in SQL.
+CHECK_CANCELLATION_SQL = f"""
+WITH r AS (
+  SELECT {lenient_bool_sql('cancelled')} AS c, trim(cancellation_code, ' ') AS code FROM flight_rows
+), f AS (
+  SELECT c, code IS NOT NULL AND code <> '' AS has_code, code FROM r
+)
+SELECT CAST(count(c) AS BIGINT) AS checked_rows,
+       CAST(count_if(c IS NOT NULL AND (
+         (has_code AND code NOT IN ({", ".join(f"'{x}'" for x in ALLOWED_CANCELLATION_CODES)}))
+         OR (c AND NOT has_code) OR (NOT c AND has_code))) AS BIGINT) AS failed_rows
+FROM f
+"""
+
+# Cancelled or diverted legs that still carry an arrival time, in SQL.
+CHECK_DIVERSION_SQL = f"""
+WITH r AS (
+  SELECT coalesce({lenient_bool_sql('cancelled')}, false) OR coalesce({lenient_bool_sql('diverted')}, false) AS flagged,
+         {multi_format_timestamp_sql(null_tokens_sql('arr_time'))} AS arr
+  FROM flight_rows
+)
+SELECT CAST(count_if(flagged) AS BIGINT) AS checked_rows,
+       CAST(count_if(flagged AND arr IS NOT NULL) AS BIGINT) AS failed_rows,
+       'warning' AS severity
+FROM r
+"""
