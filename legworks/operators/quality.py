@@ -489,3 +489,38 @@ SELECT CAST(count_if(flagged) AS BIGINT) AS checked_rows,
        'warning' AS severity
 FROM r
 """
+
+
+def _time_form_sql(name: str) -> str:
+    v = null_tokens_sql(name)
+    if name == "flight_date":
+        rx, fmt = "[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"
+    elif name == "ingest_ts":
+        rx, fmt = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", "%Y-%m-%dT%H:%M:%SZ"
+    else:
+        rx, fmt = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%dT%H:%M:%S"
+    ok = f"(regexp_full_match({v}, '{rx}') AND try_strptime({v}, '{fmt}') IS NOT NULL)"
+    return (
+        f"SELECT '{name}' AS column_name, CAST(count({v}) AS BIGINT) AS checked_rows, "
+        f"CAST(count_if({v} IS NOT NULL AND NOT {ok}) AS BIGINT) AS failed_rows FROM flight_rows"
+    )
+
+
+# Documented text forms of dates and times, in SQL.
+CHECK_TIME_FORMATS_SQL = "\nUNION ALL\n".join(_time_form_sql(n) for n in TIME_FORMAT_NAMES)
+
+
+def _delay_sql(rule: str, sched: str, actual: str, delay: str) -> str:
+    s = multi_format_timestamp_sql(null_tokens_sql(sched))
+    a = multi_format_timestamp_sql(null_tokens_sql(actual))
+    d = lenient_int_sql(delay)
+    checked = f"({s} IS NOT NULL AND {a} IS NOT NULL AND {d} IS NOT NULL)"
+    expected = f"round((epoch({a}) - epoch({s})) / 60.0)"
+    return (
+        f"SELECT '{rule}' AS rule, CAST(count_if({checked}) AS BIGINT) AS checked_rows, "
+        f"CAST(count_if({checked} AND {d} <> {expected}) AS BIGINT) AS failed_rows FROM flight_rows"
+    )
+
+
+# Recorded delays against rounded time differences, in SQL.
+CHECK_DELAY_INTEGRITY_SQL = "\nUNION ALL\n".join(_delay_sql(*p) for p in DELAY_PAIRS)
