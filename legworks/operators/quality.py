@@ -20,7 +20,13 @@ from pyspark.sql import types as T
 from legworks import functions as lf
 from legworks import schema as S
 from legworks.functions.flight import rounded_minutes_between
-from legworks.functions.sql import lenient_bool_sql, lenient_int_sql, multi_format_timestamp_sql, null_tokens_sql
+from legworks.functions.sql import (
+    lenient_bool_sql,
+    lenient_int_sql,
+    multi_format_date_sql,
+    multi_format_timestamp_sql,
+    null_tokens_sql,
+)
 
 ALLOWED_CANCELLATION_CODES: tuple[str, ...] = ("WX", "MX", "ATC", "NA")
 AIRLINE_CODE_TEXT = r"\A[A-Z]{2,3}\z"
@@ -524,3 +530,34 @@ def _delay_sql(rule: str, sched: str, actual: str, delay: str) -> str:
 
 # Recorded delays against rounded time differences, in SQL.
 CHECK_DELAY_INTEGRITY_SQL = "\nUNION ALL\n".join(_delay_sql(*p) for p in DELAY_PAIRS)
+
+
+def _parse_sql(column: S.Column, v: str) -> str | None:
+    if column.kind == "int":
+        return lenient_int_sql(v)
+    if column.kind == "date":
+        return multi_format_date_sql(v)
+    if column.kind == "boolean":
+        return lenient_bool_sql(v)
+    if column.kind == "timestamp":
+        local = multi_format_timestamp_sql(v)
+        if column.name != "ingest_ts":
+            return local
+        utc = (f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
+               f"THEN try_strptime({v}, '%Y-%m-%dT%H:%M:%SZ') END")
+        return f"coalesce({local}, {utc})"
+    return None
+
+
+def _schema_sql(column: S.Column) -> str:
+    v = null_tokens_sql(column.name)
+    parsed = _parse_sql(column, v)
+    failed = f"count_if({v} IS NOT NULL AND {parsed} IS NULL)" if parsed else "0"
+    return (
+        f"SELECT '{column.name}' AS column_name, true AS present, CAST(count({v}) AS BIGINT) AS checked_rows, "
+        f"CAST({failed} AS BIGINT) AS failed_rows FROM flight_rows"
+    )
+
+
+# Declared types of every column, in SQL.
+CHECK_SCHEMA_SQL = "\nUNION ALL\n".join(_schema_sql(c) for c in S.FLIGHT_COLUMNS)
