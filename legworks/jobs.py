@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from legworks import functions as lf
 from legworks import schema as S
+from legworks.functions.sql import null_tokens_sql
 from legworks.operators import audit as A
 from legworks.operators import curate as C
 from legworks.operators import landing as L
@@ -327,10 +328,21 @@ def duplicate_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_values(spark: SparkSession, tables_dir: str, columns=("origin", "route")) -> DataFrame:
+    """Distinct combinations of curated columns with the rows carrying each."""
     curated = curated_all(spark, tables_dir)
     return curated.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Curated origin and route pairs with their rows, in SQL.
+DISTINCT_VALUES_SQL = f"""
+SELECT coalesce(upper({null_tokens_sql('origin')}), 'UNK') AS origin,
+       concat_ws('→', upper({null_tokens_sql('origin')}), upper({null_tokens_sql('dest')})) AS route,
+       count(*) AS rows
+FROM flight_rows
+GROUP BY ALL
+"""
+
+
 def raw_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.raw_readiness(T.load_requests(spark, tables_dir), T.landed_files(spark, tables_dir))
 
