@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legworks import functions as lf
-from legworks.functions.sql import delay_bucket_sql, lenient_int_sql, null_tokens_sql
+from legworks.functions.sql import (
+    delay_bucket_sql,
+    lenient_bool_sql,
+    lenient_int_sql,
+    multi_format_date_sql,
+    multi_format_timestamp_sql,
+    null_tokens_sql,
+)
 from legworks.operators.dims import small_dimension
 
 def _not_cancelled() -> F.Column:
@@ -276,3 +283,48 @@ FROM flight_rows
 WHERE ingest_date = DATE '2025-07-15'
 GROUP BY ALL
 """
+
+
+def _ingest_ts_sql(v: str) -> str:
+    utc = (f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') "
+           f"THEN try_strptime({v}, '%Y-%m-%dT%H:%M:%SZ') END")
+    return f"coalesce({multi_format_timestamp_sql(v)}, {utc})"
+
+
+# The current version of every leg, in SQL (key parts cleaned as curation does).
+CURRENT_LEGS_SQL = f"""
+WITH parsed AS (
+  SELECT {multi_format_date_sql(null_tokens_sql('flight_date'))} AS flight_date,
+         upper({null_tokens_sql('origin')}) AS origin,
+         upper({null_tokens_sql('dest')}) AS dest,
+         upper({null_tokens_sql('airline_code')}) AS airline_code,
+         {null_tokens_sql('flight_number')} AS flight_number,
+         {multi_format_timestamp_sql(null_tokens_sql('scheduled_dep'))} AS scheduled_dep,
+         {lenient_int_sql('arr_delay_minutes')} AS arr_delay_minutes,
+         {lenient_bool_sql('cancelled')} AS cancelled,
+         {lenient_bool_sql('diverted')} AS diverted,
+         ingest_date, {_ingest_ts_sql(null_tokens_sql('ingest_ts'))} AS ingest_ts, file_id
+  FROM flight_rows
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY flight_date, origin, dest, airline_code, flight_number, scheduled_dep
+           ORDER BY ingest_date DESC NULLS LAST, ingest_ts DESC NULLS LAST, file_id DESC NULLS LAST
+         ) AS version_rank
+  FROM parsed
+  WHERE flight_date IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+    AND airline_code IS NOT NULL AND flight_number IS NOT NULL AND scheduled_dep IS NOT NULL
+)
+SELECT * EXCLUDE (version_rank) FROM ranked WHERE version_rank = 1
+"""
+
+# Daily on-time performance per airline over current legs, in SQL.
+CARRIER_ON_TIME_DAILY_SQL = f"""
+WITH legs AS ({CURRENT_LEGS_SQL}),
+b AS (SELECT *, {delay_bucket_sql('arr_delay_minutes')} AS bucket FROM legs)
+SELECT airline_code, flight_date, count(*) AS flights,
+       count_if(cancelled) AS cancelled, count_if(diverted) AS diverted,
+       count_if(bucket = 'on_time') AS on_time, count_if(bucket = '0-15') AS d0_15,
+       count_if(bucket = '16-60') AS d16_60, count_if(bucket = '60+') AS d60_plus,
+       avg(arr_delay_minutes) AS mean_arr_delay
+FROM b GROUP BY airline_code, flight_date
+"""
