@@ -328,3 +328,29 @@ SELECT airline_code, flight_date, count(*) AS flights,
        avg(arr_delay_minutes) AS mean_arr_delay
 FROM b GROUP BY airline_code, flight_date
 """
+
+# Departures, arrivals and cancelled departures per airport and date, in SQL.
+AIRPORT_DAILY_TRAFFIC_SQL = f"""
+WITH legs AS ({CURRENT_LEGS_SQL}),
+sides AS (
+  SELECT origin AS airport_code, flight_date, 1 AS dep, 0 AS arr,
+         CASE WHEN coalesce(cancelled, false) THEN 1 ELSE 0 END AS cdep FROM legs
+  UNION ALL
+  SELECT dest, flight_date, 0, CASE WHEN coalesce(cancelled, false) THEN 0 ELSE 1 END, 0 FROM legs
+)
+SELECT airport_code, flight_date, CAST(sum(dep) AS BIGINT) AS departures,
+       CAST(sum(arr) AS BIGINT) AS arrivals, CAST(sum(cdep) AS BIGINT) AS cancelled_departures
+FROM sides GROUP BY airport_code, flight_date
+"""
+
+# Arrival delay statistics per route over legs not cancelled, in SQL.
+ROUTE_DELAY_STATS_SQL = f"""
+WITH legs AS ({CURRENT_LEGS_SQL})
+SELECT origin || '→' || dest AS route, count(*) AS legs,
+       count_if(arr_delay_minutes > 15) AS delayed_legs,
+       avg(arr_delay_minutes) AS mean_arr_delay, max(arr_delay_minutes) AS max_arr_delay,
+       CASE WHEN count(arr_delay_minutes) > 0
+            THEN count_if(arr_delay_minutes > 15) / count(arr_delay_minutes) END AS share_delayed
+FROM legs WHERE NOT coalesce(cancelled, false)
+GROUP BY 1
+"""
