@@ -301,6 +301,8 @@ WITH parsed AS (
          {null_tokens_sql('flight_number')} AS flight_number,
          {multi_format_timestamp_sql(null_tokens_sql('scheduled_dep'))} AS scheduled_dep,
          {lenient_int_sql('arr_delay_minutes')} AS arr_delay_minutes,
+         {lenient_int_sql('dep_delay_minutes')} AS dep_delay_minutes,
+         {null_tokens_sql('cancellation_code')} AS cancellation_code,
          {lenient_bool_sql('cancelled')} AS cancelled,
          {lenient_bool_sql('diverted')} AS diverted,
          ingest_date, {_ingest_ts_sql(null_tokens_sql('ingest_ts'))} AS ingest_ts, file_id
@@ -354,3 +356,30 @@ SELECT origin || '→' || dest AS route, count(*) AS legs,
 FROM legs WHERE NOT coalesce(cancelled, false)
 GROUP BY 1
 """
+
+# Legs, cancellations and mean departure delay per origin and scheduled hour, in SQL.
+HOURLY_DEPARTURE_PROFILE_SQL = f"""
+WITH legs AS ({CURRENT_LEGS_SQL})
+SELECT origin, CAST(hour(scheduled_dep) AS INTEGER) AS hour, count(*) AS legs,
+       count_if(cancelled) AS cancelled, avg(dep_delay_minutes) AS mean_dep_delay
+FROM legs GROUP BY 1, 2
+"""
+
+# Cancelled legs per airline and code with their share, in SQL.
+CANCELLATION_REASON_MIX_SQL = f"""
+WITH legs AS ({CURRENT_LEGS_SQL})
+SELECT airline_code, cancellation_code, count(*) AS cancelled_legs,
+       count(*) / sum(count(*)) OVER (PARTITION BY airline_code) AS share
+FROM legs WHERE cancelled GROUP BY 1, 2
+"""
+
+# Bucket counts for (airline, origin), (airline) and the total, in SQL.
+DELAY_BUCKET_ROLLUP_SQL = f"""
+WITH legs AS ({CURRENT_LEGS_SQL}),
+b AS (SELECT *, {delay_bucket_sql('arr_delay_minutes')} AS bucket FROM legs)
+SELECT CASE WHEN grouping(airline_code) = 0 AND grouping(origin) = 0 THEN 'airline_origin'
+            WHEN grouping(airline_code) = 0 THEN 'airline' ELSE 'total' END AS level,
+       airline_code, origin, bucket AS delay_bucket, count(*) AS legs
+FROM b
+GROUP BY GROUPING SETS ((airline_code, origin, bucket), (airline_code, bucket), (bucket))
+"""
