@@ -9,7 +9,7 @@ its first seven words starts such an interior symbol. The name of that symbol, t
 words that follow it, marks the passage.
 
 Spark groups these marks over the whole corpus. Only around shared ones are passages then named in
-full, with 128 bits, and grouped again for the smallest document that has them.
+full, with 96 bits, and grouped again for the smallest document that has them.
 
 Documents are dealt into small sections by a hash of their id. A section sends every mark or
 passage once, however often it occurs there, so that frequent ones do not pile up.
@@ -128,38 +128,42 @@ class Section:
         return window_names(self.names, MARK_WORDS, ODD[6])[at], at
 
     def passages(self, window: int, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """128-bit names and first words of the windows around shared marks."""
+        """96-bit names, in two columns, and first words of the windows around shared marks."""
         marks, at = self.marks()
         at = at[np.isin(marks, shared)]
         change = np.zeros(len(self.names) + 1, np.int64)
         np.add.at(change, np.maximum(at + MARK_WORDS - window, 0), 1)
         np.add.at(change, at + 1, -1)
         at = self.inside(np.flatnonzero(np.cumsum(change)[:-1]), window)
-        return np.stack([window_names(self.names, window, base)[at] for base in ODD[6:8]], 1), at
+        name, check = (window_names(self.names, window, base)[at] for base in ODD[6:8])
+        return np.stack([name, check & np.uint64(0xFFFFFFFF)], 1), at
 
     def inside(self, at: np.ndarray, width: int) -> np.ndarray:
         """Those word positions from which ``width`` words lie in one document."""
         at = at[at + width <= len(self.names)]
         return at[self.row[at] == self.row[at + width - 1]]
 
-    def covered(self, window: int, keys: np.ndarray, check: np.ndarray, least: np.ndarray) -> np.ndarray:
-        """Marks the words in windows named by ``keys`` and ``check`` that a document before theirs has."""
+    def covered(self, window: int, keys: np.ndarray, check: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+        """Marks the words in passages that an earlier document has: one ``elsewhere``, or else here."""
         change = np.zeros(len(self.names) + 1, np.int64)
         if len(keys):
             order = np.argsort(keys)
             names = window_names(self.names, window, ODD[6])
             at = self.inside(np.flatnonzero(np.isin(names, keys)), window)
             found = order[np.searchsorted(keys, names[at], sorter=order)]
-            same = window_names(self.names, window, ODD[7])[at] == check[found]
-            at = at[same & (least[found] < self.doc[at])]
+            same = window_names(self.names, window, ODD[7])[at].astype(np.uint32) == check[found]
+            at, found = at[same], found[same]
+            first = np.full(len(keys), np.iinfo(np.int64).max)
+            np.minimum.at(first, found, self.doc[at])
+            at = at[elsewhere[found] | (first[found] < self.doc[at])]
             np.add.at(change, at, 1)
             np.add.at(change, at + window, -1)
         return np.cumsum(change)[:-1] > 0
 
+
 def dealt(section: int, groups: int, keys: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """One row for each group of keys: the section, and the group's keys and other columns as bytes."""
-    lead = keys if keys.ndim == 1 else keys[:, 0]
-    group = (lead >> np.uint64(20)) % np.uint64(groups)
+    group = (keys >> np.uint64(20)) % np.uint64(groups)
     order = np.argsort(group, kind="stable")
     ends = np.searchsorted(group[order], np.arange(groups + 1))
     rows = [k for k in range(groups) if ends[k] < ends[k + 1]]
@@ -185,16 +189,14 @@ def shared_marks(table: pa.Table) -> pa.Table:
 
 
 def earliest(table: pa.Table) -> pa.Table:
-    """Send back to each section the passages that an earlier document has, with the smallest such document."""
-    flat, _ = gathered(table, "keys", "<u8")
-    keys = flat.reshape(-1, 2)
-    doc, _ = gathered(table, "c0", "<i8")
-    repeated, section = gathered(table, "c1", "?")
-    order = np.lexsort((doc, keys[:, 1], keys[:, 0]))
-    keys, doc, section, repeated = keys[order], doc[order], section[order], repeated[order]
-    new = np.r_[True, (keys[1:] != keys[:-1]).any(1)]
-    least = doc[new][np.cumsum(new) - 1]
-    return by_section(section, (least < doc) | repeated, keys[:, 0], keys[:, 1], least)
+    """Send back to each section the passages that an earlier document has, and whether it is in another section."""
+    keys, section = gathered(table, "keys", "<u8")
+    doc, check, repeated = (gathered(table, c, dtype)[0] for c, dtype in (("c0", "<i8"), ("c1", "<u4"), ("c2", "?")))
+    order = np.lexsort((doc, check, keys))
+    keys, check, doc, section, repeated = (x[order] for x in (keys, check, doc, section, repeated))
+    new = np.r_[True, (keys[1:] != keys[:-1]) | (check[1:] != check[:-1])][: len(keys)]
+    elsewhere = doc[new][np.cumsum(new) - 1] < doc
+    return by_section(section, elsewhere | repeated, keys, check, elsewhere)
 
 
 def by_section(section: np.ndarray, chosen: np.ndarray, *columns: np.ndarray) -> pa.Table:
@@ -236,11 +238,12 @@ def remove_repeats(docs: DataFrame, window: int = MIN_WINDOW) -> DataFrame:
     def name_passages(table: pa.Table, shared: pa.Table) -> pa.Table:
         section = Section(table)
         keys, doc, repeated = section.distinct(*section.passages(window, joined(shared, "r0", "<u8")))
-        return dealt(table[home][0].as_py() if table.num_rows else 0, groups, keys, doc, repeated)
+        own = table[home][0].as_py() if table.num_rows else 0
+        return dealt(own, groups, keys[:, 0], doc, keys[:, 1].astype(np.uint32), repeated)
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         section = Section(table)
-        gone = section.covered(window, joined(found, "r0", "<u8"), joined(found, "r1", "<u8"), joined(found, "r2", "<i8"))
+        gone = section.covered(window, joined(found, "r0", "<u8"), joined(found, "r1", "<u4"), joined(found, "r2", "?"))
         texts, removed, end = table["text"].to_pylist(), [], 0
         for row, count in enumerate(section.counts.tolist()):
             start, end = end, end + count
@@ -257,7 +260,7 @@ def remove_repeats(docs: DataFrame, window: int = MIN_WINDOW) -> DataFrame:
     by = docs.withColumn(home, F.pmod(F.xxhash64("doc_id"), F.lit(sections)).cast("int")).groupBy(home)
     blobs = "grp int, section int, keys binary, c0 binary"
     shared = by.applyInArrow(mark, blobs).groupBy("grp").applyInArrow(shared_marks, "section int, r0 binary")
-    passages = by.cogroup(shared.groupBy("section")).applyInArrow(name_passages, blobs + ", c1 binary")
+    passages = by.cogroup(shared.groupBy("section")).applyInArrow(name_passages, blobs + ", c1 binary, c2 binary")
     first = passages.groupBy("grp").applyInArrow(earliest, "section int, r0 binary, r1 binary, r2 binary")
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return by.cogroup(first.groupBy("section")).applyInArrow(cut, schema)
