@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 # Words and word parts a Python worker remembers, at about 200 bytes each.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 # Words longer than this many characters are encoded anew each time.
 LONGEST_REMEMBERED = 64
 # Stands for the end-of-word suffix inside the automaton; no byte character equals it.
@@ -104,6 +104,8 @@ class PrefixEncoder:
     def compatible(self, pair: int) -> bool:
         """Whether the token in the low 32 bits can follow the one in the high bits in an encoding."""
         tokens = [self.tokens[pair >> 32], self.tokens[pair & 0xFFFFFFFF]]
+        if tuple(tokens) in self.ranks:
+            return False
         return self.merged([s for t in tokens for s in self.symbols(t)]) == tokens
 
     def encode_part(self, part: str) -> list[int]:

@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
 from legworks.llm.crf import marginals, train
 
@@ -145,5 +146,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "lang_pred", "score", "mix"])
 
-    fields = docs.limit(0).selectExpr("*", "'' lang_pred", "0D score", "map('', 0D) mix").schema
-    return docs.mapInArrow(label, fields)
+    found = [("lang_pred", StringType()), ("score", DoubleType()), ("mix", MapType(StringType(), DoubleType()))]
+    schema = StructType([*docs.schema.fields, *(StructField(*f) for f in found)])
+    return docs.mapInArrow(label, schema)

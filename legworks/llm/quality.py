@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from legworks.llm.crf import marginals, train
 
@@ -125,4 +126,5 @@ def score_quality(docs: DataFrame, model: QualityModel, good: float = 0.7) -> Da
             found = [pa.array(scores), pa.array((scores >= good).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "score", "predicted"])
 
-    return docs.mapInArrow(score, docs.limit(0).selectExpr("*", "0D score", "0 predicted").schema)
+    schema = StructType([*docs.schema.fields, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
+    return docs.mapInArrow(score, schema)
