@@ -2,9 +2,8 @@
 
 All are grouped aggregations that Spark runs as partial (map-side) plus
 final hash aggregation, so the shuffle carries one partial row per group and
-task however skewed the airports and carriers are. Reference lists are
-joined through :func:`legworks.operators.dims.small_dimension`, which
-broadcasts them only after checking their size.
+task however skewed the airports and carriers are. How reference lists are
+joined is left to Spark, which broadcasts those below its size threshold.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from legworks.functions.sql import (
     multi_format_timestamp_sql,
     null_tokens_sql,
 )
-from legworks.operators.dims import small_dimension
 
 def _not_cancelled() -> F.Column:
     return F.coalesce(F.col("cancelled"), F.lit(False)) == F.lit(False)
@@ -193,10 +191,9 @@ def with_utc_times(legs: DataFrame, airports: DataFrame) -> DataFrame:
 
     Local wall-clock time minus the airport's fixed offset gives UTC;
     subtracting a minute interval moves the instant and never consults the
-    session time zone. Airports are a small reference list joined by
-    broadcast after a size check.
+    session time zone. Airports are a small reference list.
     """
-    ap = small_dimension(airports.select("airport_code", "utc_offset_minutes"))
+    ap = airports.select("airport_code", "utc_offset_minutes")
     o = ap.select(F.col("airport_code").alias("_o_code"), F.col("utc_offset_minutes").alias("_o_off"))
     d = ap.select(F.col("airport_code").alias("_d_code"), F.col("utc_offset_minutes").alias("_d_off"))
     j = (
@@ -222,7 +219,7 @@ def utc_block_times(legs: DataFrame, airports: DataFrame) -> DataFrame:
 
 def distance_conformance(legs: DataFrame, airports: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Landed distances per route against the great-circle distance of the listed airports."""
-    ap = small_dimension(airports.select("airport_code", "latitude", "longitude"))
+    ap = airports.select("airport_code", "latitude", "longitude")
     o = ap.select(F.col("airport_code").alias("_o_code"), F.col("latitude").alias("_o_lat"),
                   F.col("longitude").alias("_o_lon"))
     d = ap.select(F.col("airport_code").alias("_d_code"), F.col("latitude").alias("_d_lat"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,7 +113,7 @@ def gated_daily_load(
         try:
             written = load_day(spark, raw_root, processed_path, run_date)
             stages.append(Stage("load", "passed", written))
-        except Exception:
+        except (RAW.MalformedLandingError, SparkRuntimeException):  # bad input; a lost cluster is no failed load
             stages.append(Stage("load", "failed", None))
             ok = False
         if not ok:
@@ -228,9 +229,9 @@ def merge_batch(spark: SparkSession, batch_legs: DataFrame, table_path: str) ->
     and a lost executor only re-reads the untouched originals.
     """
     data_path = f"{table_path.rstrip('/')}/legs"
-    touched = batch_legs.select("flight_date").distinct()
     if RAW.path_exists(spark, data_path):
-        existing = spark.read.schema(_leg_table_schema()).parquet(data_path).join(touched, "flight_date", "left_semi")
+        touched = [r["flight_date"] for r in batch_legs.select("flight_date").distinct().collect()]
+        existing = spark.read.schema(_leg_table_schema()).parquet(data_path).where(F.col("flight_date").isin(touched))
         combined = existing.unionByName(batch_legs.select(*_leg_table_schema().fieldNames()))
     else:
         combined = batch_legs.select(*_leg_table_schema().fieldNames())

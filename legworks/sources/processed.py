@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from legworks import schema as S
-from legworks.operators.dims import small_dimension
 from legworks.operators.projection import parse_run_date
 from legworks.sources.raw import path_exists
 
@@ -191,7 +190,7 @@ def compact(spark: SparkSession, path: str, target: str, target_file_bytes: int
     )
     row_hash = F.xxhash64(*[F.col(n) for n in zone.columns])
     planned = (
-        zone.join(small_dimension(sizes), list(S.PARTITION_NAMES))
+        zone.join(sizes, list(S.PARTITION_NAMES))
         .withColumn("_bucket", F.pmod(row_hash, F.col("_files")))
         .repartition(*S.PARTITION_NAMES, "_bucket")
         .drop("_files", "_bucket")

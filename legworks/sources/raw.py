@@ -120,19 +120,18 @@ def check_shape(spark: SparkSession, paths: list[str]) -> None:
         L.strip_line_end(F.col("value")).alias("line"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_id"),
     )
-    problems = (
+    broken = (
         L.file_shape(lines)
         .where(~F.col("header_ok") | (F.col("bad_lines") > 0))
         .select("file_path", (~F.col("header_ok")).alias("bad_header"), "bad_lines")
-        .limit(5)
-        .collect()
     )
+    problems = broken.limit(5).collect()
     if problems:
         detail = "; ".join(
             f"{r['file_path']}: " + ("wrong header" if r["bad_header"] else f"{r['bad_lines']} line(s) without 27 fields")
             for r in problems
         )
-        raise MalformedLandingError(f"landing files break the CSV contract: {detail}")
+        raise MalformedLandingError(f"{broken.count()} landing file(s) break the CSV contract, among them {detail}")
 
 
 def _strict(name: str, kind: str) -> tuple[Column, Column]:

@@ -25,3 +25,8 @@ def test_current_legs_limit_each_key_before_the_shuffle(spark, data_dir):
 def test_airports_are_broadcast(spark, data_dir):
     plan = _plan(jobs.utc_block_times(spark, os.path.join(data_dir, "sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_curation_of_the_landing_table_never_shuffles(spark, data_dir):
+    plan = _plan(jobs.curate_flights(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Exchange" not in plan and "PythonUDF" not in plan
