@@ -48,6 +48,26 @@ class Remembered(dict):
         return value
 
 
+class State(dict):
+    """A state of the automaton: the longest end of what was read that begins a token; gives the next state by character."""
+
+    __slots__ = ("encoder", "text", "tokens")
+
+    def __init__(self, encoder: PrefixEncoder, text: str):
+        super().__init__()
+        self.encoder, self.text, vocabulary = encoder, text, encoder.vocabulary
+        #: Id and length of the tokens that end here, the longest first.
+        self.tokens = [(vocabulary[text[k:]], len(text) - k) for k in range(len(text)) if text[k:] in vocabulary]
+
+    def __missing__(self, char: str) -> State:
+        text = self.text + char
+        while text not in self.encoder.prefixes:
+            text = text[1:]
+        states = self.encoder.states
+        self[char] = states[text] = known if (known := states.get(text)) is not None else State(self.encoder, text)
+        return self[char]
+
+
 class PrefixEncoder:
     """Encodes words with one tokenizer file, whose normaliser lower-cases text and drops white space."""
 
@@ -70,22 +90,12 @@ class PrefixEncoder:
             t.removesuffix(self.suffix) + END if t.endswith(self.suffix) else t: i for t, i in model["vocab"].items()
         }
         self.prefixes = {t[:k] for t in self.vocabulary for k in range(len(t) + 1)}
-        self.states = Remembered(self.next_state)
-        self.endings = Remembered(self.tokens_ending)
+        self.states: dict[str, State] = {}
+        self.start = State(self, "")
         self.follows = Remembered(self.compatible)
         self.part_ids = Remembered(lambda part: self.packed(self.encode_part(part.translate(self.byte_chars))))
         self.word_ids = Remembered(self.encode_word)
 
-    def next_state(self, read: str) -> str:
-        """The longest end of ``read`` that begins a token: the automaton's state after reading it."""
-        while read not in self.prefixes:
-            read = read[1:]
-        return read
-
-    def tokens_ending(self, state: str) -> list[tuple[int, int]]:
-        """Id and length of the tokens that end in a state, the longest first."""
-        return [(self.vocabulary[state[k:]], len(state) - k) for k in range(len(state)) if state[k:] in self.vocabulary]
-
     def merged(self, symbols: list[str]) -> list[str]:
         """The merge rules applied to a short list of symbols, lowest rank first."""
         while len(symbols) > 1:
@@ -110,12 +120,11 @@ class PrefixEncoder:
 
     def encode_part(self, part: str) -> list[int]:
         """Ids of one word part, given in byte characters."""
-        states, endings, follows = self.states, self.endings, self.follows
+        follows, state = self.follows, self.start
         last, starts = [], []  # per prefix: its last token, and where the prefix before that token ends
-        state = ""
         for end, char in enumerate(part + END):
-            state = states[state + char]
-            for token, length in endings[state]:
+            state = state[char]
+            for token, length in state.tokens:
                 start = end - length
                 if start < 0 or ((before := last[start]) >= 0 and follows[before << 32 | token]):
                     last.append(token)
