@@ -9,34 +9,31 @@ from legworks.operators import projection as P
 from tests.helpers import leg, text_rows
 
 
-def six_rows(spark):
-    """The transform's classic six-row example: case, nulls and bucket edges."""
-    rows = [
-        leg(origin="jfk", dest="lhr", arr_delay_minutes="0", dep_delay_minutes="5", distance_miles="3450"),
-        leg(origin="LAX", dest="SFO", arr_delay_minutes="7", dep_delay_minutes="9", distance_miles="337"),
-        leg(origin="SEA", dest="DEN", arr_delay_minutes="45", dep_delay_minutes="50", distance_miles="1024"),
-        leg(origin="BOS", dest="MIA", arr_delay_minutes="120", dep_delay_minutes="130", distance_miles="1258"),
-        leg(origin=None, dest="ORD", arr_delay_minutes="-3", dep_delay_minutes="0", distance_miles="720"),
-        leg(origin="  ", dest="  na  ", arr_delay_minutes=None, dep_delay_minutes=None, distance_miles=None),
-    ]
-    return text_rows(spark, rows)
+#: Arrival delay, origin and destination as landed, then route and bucket as curated; made up for the tests.
+EDGES = [
+    ("-12", "qqa", " ZZB", "QQA→ZZB", "on_time"),
+    ("1", "QQB", "zzc ", "QQB→ZZC", "0-15"),
+    ("15", "QQC", "ZZD", "QQC→ZZD", "0-15"),
+    ("16", "QQD", "ZZE", "QQD→ZZE", "16-60"),
+    ("60", "QQE", "ZZF", "QQE→ZZF", "16-60"),
+    ("61", "QQF", "ZZG", "QQF→ZZG", "60+"),
+    ("N/A", "", "ZZH", "ZZH", "on_time"),
+    (None, "null", None, "", "on_time"),
+]
+
+
+def edge_rows(spark):
+    """Legs at the edges of the delay buckets, with untidy and missing airport codes."""
+    return text_rows(spark, [leg(arr_delay_minutes=delay, origin=o, dest=d) for delay, o, d, *_ in EDGES])
 
 
 def test_curate_basics(spark):
-    out = C.curate_flights(six_rows(spark), "2025-10-21")
+    out = C.curate_flights(edge_rows(spark), "2025-10-21")
     assert out.columns == list(S.LANDING_NAMES) + list(S.FLIGHT_NAMES) + list(S.DERIVED_NAMES)
     rows = out.collect()
-    assert len(rows) == 6
     assert {(r.year, r.month, r.day) for r in rows} == {(2025, 10, 21)}
-    got = [(r.origin, r.dest, r.route, r.delay_bucket) for r in rows]
-    assert got == [
-        ("JFK", "LHR", "JFK→LHR", "on_time"),
-        ("LAX", "SFO", "LAX→SFO", "0-15"),
-        ("SEA", "DEN", "SEA→DEN", "16-60"),
-        ("BOS", "MIA", "BOS→MIA", "60+"),
-        ("UNK", "ORD", "ORD", "on_time"),
-        ("UNK", None, "", "on_time"),
-    ]
+    assert [(r.route, r.delay_bucket) for r in rows] == [(route, bucket) for *_, route, bucket in EDGES]
+    assert [r.origin for r in rows][-3:] == ["QQF", "UNK", "UNK"] and [r.dest for r in rows][-3:] == ["ZZG", "ZZH", None]
     types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
     assert types["flight_date"] == "date" and types["scheduled_dep"] == "timestamp"
     assert types["arr_delay_minutes"] == "int" and types["cancelled"] == "boolean"
@@ -44,13 +41,13 @@ def test_curate_basics(spark):
 
 
 def test_curate_plans_no_shuffle(spark):
-    plan = C.curate_flights(six_rows(spark), "2025-10-21")._jdf.queryExecution().executedPlan().toString()
+    plan = C.curate_flights(edge_rows(spark), "2025-10-21")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
 def test_curate_is_idempotent_on_typed_output(spark):
-    once = C.curate_flights(six_rows(spark), "2025-10-21").drop("route", "delay_bucket", "year", "month", "day")
+    once = C.curate_flights(edge_rows(spark), "2025-10-21").drop("route", "delay_bucket", "year", "month", "day")
     twice = C.curate_flights(once, "2025-10-21")
     cols = [c for c in once.columns if c != "origin"]
     assert sorted(map(tuple, once.select(*cols).collect()), key=repr) == sorted(
