@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,15 +17,17 @@ def trim_spaces(c: Column) -> Column:
     return F.trim(c)
 
 
-def null_tokens(c: Column) -> Column:
+def null_tokens(c: Column, legal: Iterable[str] = ()) -> Column:
     """Trimmed text, or null when it is blank or a null-like token in any case.
 
     Case of other values is kept: ``" Paris "`` becomes ``"Paris"``, ``" NA "``
-    becomes null and ``"n.a."`` is left alone.
+    becomes null and ``"n.a."`` is left alone. Values that equal one of ``legal`` once trimmed are kept.
     """
     t = trim_spaces(c)
     # Every token is at most four characters, so longer text skips the lower-casing.
     token = (F.length(t) <= F.lit(_LONGEST_TOKEN)) & F.lower(t).isin(*NULL_TOKENS)
+    if legal := list(legal):
+        token = token & ~t.isin(*legal)
     return F.when(~token, t)
 
 

@@ -20,12 +20,14 @@ from legworks import schema as S
 from legworks.functions.sql import null_tokens_sql
 from legworks.operators import audit as A
 from legworks.operators import curate as C
+from legworks.operators import history as H
 from legworks.operators import landing as L
 from legworks.operators import models as M
 from legworks.operators import network as NET
 from legworks.operators import profiles as PR
 from legworks.operators import projection as P
 from legworks.operators import quality as Q
+from legworks.operators import repair as REP
 from legworks.operators import reports as R
 from legworks.operators import rotations as ROT
 from legworks.plans import daily as D
@@ -142,6 +144,20 @@ def reachable_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return NET.reachable_airports(current_legs(spark, tables_dir))
 
 
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NET.missed_connections(current_legs(spark, tables_dir))
+
+
+def delay_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each flight date's figures changed from landing to landing."""
+    return H.delay_restatements(D.keyed_legs(_rows(spark, tables_dir)))
+
+
+def pre_departure_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of every current leg from what had landed by its flight date."""
+    return H.pre_departure_features(D.keyed_legs(_rows(spark, tables_dir)))
+
+
 def delay_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.delay_risk_model(current_legs(spark, tables_dir))
 
@@ -167,6 +183,14 @@ def normalize_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def keep_legal_codes(spark: SparkSession, tables_dir: str, legal: dict | None = None) -> DataFrame:
+    """Cleaned text in which null-like words that are codes of their column stay, by default NA as cancellation code."""
+    legal = {"cancellation_code": ["NA"]} if legal is None else legal
+    return P.normalize_strings(_rows(spark, tables_dir), legal).select(
+        "file_id", "ingest_date", "flight_date", "airline_code", "flight_number", "origin", "dest", "cancelled", "cancellation_code",
+    )
+
+
 def uppercase_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.uppercase_codes(_normalized(spark, tables_dir)).select(
         "file_id", "origin", "dest", "airline_code", "flight_number"
@@ -288,13 +312,13 @@ def validation_gate(
 ) -> DataFrame:
     """The rule report for one landing day; empty when the gate is disabled.
 
-    The report is returned whether or not it passes; loads use
-    :func:`legworks.operators.quality.validation_gate` to stop on failure.
+    The report is returned whole whether or not it passes; ``gate_passed`` is false in every row when an
+    error rule failed. Loads use :func:`legworks.operators.quality.validation_gate` to stop then.
     """
     result = Q.validation_gate(landing_day(utc_session(spark), tables_dir, day), enabled)
     if result is None:
         return spark.createDataFrame(
-            [], "rule string, severity string, checked_rows bigint, failed_rows bigint, passed boolean"
+            [], "rule string, severity string, checked_rows bigint, failed_rows bigint, passed boolean, gate_passed boolean"
         )
     return result.report
 
@@ -450,6 +474,17 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repair_missing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all rows with codes repaired from names; return those that had an unknown code."""
+    rows = REP.repair_codes(
+        C.clean_flights(_rows(spark, tables_dir)), T.airports(spark, tables_dir), T.carriers(spark, tables_dir)
+    )
+    PZ.write_processed(C.curate_flights(rows.drop("unknown", "repaired"), DEFAULT_RUN_DATE), new_location(spark, "repaired"))
+    return rows.where(F.size("unknown") > 0).select(
+        "file_id", "ingest_date", "flight_number", "scheduled_dep", "origin", "dest", "airline_code", "repaired"
+    )
+
+
 def land_raw_batch(spark: SparkSession, tables_dir: str, day: str = DEFAULT_LANDING_DATE,
                    dry_run: bool = False) -> DataFrame:
     """Land one day's rows as CSV under a fresh raw area and read the landing back as text."""

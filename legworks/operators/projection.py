@@ -9,7 +9,7 @@ Column checks look at ``df.columns`` only and never launch a job.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,10 +70,13 @@ def canonical_projection(
     return df.select(*names)
 
 
-def normalize_strings(df: DataFrame) -> DataFrame:
-    """Apply :func:`legworks.functions.null_tokens` to every string column, found by type."""
+def normalize_strings(df: DataFrame, legal: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+    """Apply :func:`legworks.functions.null_tokens` to every string column, found by type.
+
+    ``legal`` names, per column, null-like words that are values there.
+    """
     targets = {
-        f.name: lf.null_tokens(F.col(f.name))
+        f.name: lf.null_tokens(F.col(f.name), (legal or {}).get(f.name, ()))
         for f in df.schema.fields
         if isinstance(f.dataType, T.StringType)
     }

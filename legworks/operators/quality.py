@@ -396,7 +396,7 @@ def validation_gate(raw: DataFrame, enabled: bool = True, *, raise_on_failure: b
             T.StructField("passed", T.BooleanType()),
         ]),
     )
-    return GateResult(report, failing == 0, failing)
+    return GateResult(report.withColumn("gate_passed", F.lit(failing == 0)), failing == 0, failing)
 
 
 # Per-row rules used to quarantine rows and to track failures per delivery.

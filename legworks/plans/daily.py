@@ -12,20 +12,23 @@ only sequences them and collects tiny reports.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legworks import functions as lf
 from legworks import schema as S
 from legworks.operators import quality as Q
-from legworks.operators.curate import curate_flights, keep_latest
+from legworks.operators.curate import clean_flights, curate_flights, keep_latest
 from legworks.operators.projection import canonical_projection, origin_sentinel, parse_run_date
 from legworks.sources import processed as P
 from legworks.sources import raw as RAW
+from legworks.workspace import new_location
 
 
 def load_day(spark: SparkSession, raw_root: str, processed_path: str, run_date: str) -> int:
@@ -134,24 +137,53 @@ def _day(rows: DataFrame, day) -> DataFrame:
     return rows.where(F.col("ingest_date") == F.lit(str(day)).cast("date"))
 
 
-def backfill_run_dates(spark: SparkSession, flight_rows: DataFrame, requests: DataFrame, processed_path: str) -> None:
-    """One load per request, in request order, each replacing the partitions it has rows for.
+def by_landing_date(rows: DataFrame) -> DataFrame:
+    """``rows`` stored with a folder per landing date, so that each of many loads opens its own day only."""
+    path = new_location(rows.sparkSession, "landing-dates")
+    rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    Requests are a small control table collected in order; each load is a
-    separate Spark job over one landing day. Requests that partition by
-    flight date take ``year/month/day`` from each leg's own date.
+
+def independent_loads(requests: Iterable[Row]) -> Iterator[list[Row]]:
+    """Cut requests, in order, into groups whose loads cannot replace each other's partitions.
+
+    Loads by run date touch that date only. A load by flight date may touch any date, so it stands alone.
+    """
+    group: list[Row] = []
+    for request in requests:
+        alone = "flight_date" in (request["partition_by"], *(r["partition_by"] for r in group[-1:]))
+        if group and (alone or request["run_date"] in {r["run_date"] for r in group}):
+            yield group
+            group = []
+        group.append(request)
+    if group:
+        yield group
+
+
+def backfill_run_dates(
+    spark: SparkSession, flight_rows: DataFrame, requests: DataFrame, processed_path: str, side_by_side: int = 8
+) -> None:
+    """One load per request, each replacing the partitions it has rows for, later requests over earlier ones.
+
+    Requests are a small control table collected in order. Up to ``side_by_side`` neighbouring loads run
+    at the same time where none can touch another's partitions; all others wait for those before them.
+    Rows are cleaned once and stored by landing date. Requests that partition by flight date take
+    ``year/month/day`` from each leg's own date.
     """
     ordered = requests.select("request_id", "run_date", "partition_by").orderBy(
         "requested_ts", "request_id"
     ).collect()
     # A request for a date with nothing landed writes nothing; its load is skipped.
     landed = {r["ingest_date"] for r in flight_rows.select("ingest_date").distinct().collect()}
-    for req in ordered:
-        day = req["run_date"]
-        if day not in landed:
-            continue
-        curated = curate_flights(_day(flight_rows, day), day, partition_by=req["partition_by"])
-        P.write_processed(curated, processed_path)
+    landings = by_landing_date(clean_flights(flight_rows))
+
+    def load(request: Row) -> None:
+        day = request["run_date"]
+        P.write_processed(curate_flights(_day(landings, day), day, partition_by=request["partition_by"]), processed_path)
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        for group in independent_loads(r for r in ordered if r["run_date"] in landed):
+            list(pool.map(load, group))
 
 
 def replace_run_date(new_rows: DataFrame, processed_path: str, run_date: str) -> int:
@@ -218,31 +250,45 @@ def _merged_dates(spark: SparkSession, table_path: str) -> set:
     return {r["ingest_date"] for r in spark.read.parquet(log).collect()}
 
 
+def _leg_versions(spark: SparkSession, table_path: str) -> tuple[int, dict]:
+    """The last merge begun, and for each flight date the merge that wrote its present legs."""
+    begun = [int(n.removeprefix("merge=")) for n in P.list_folders(spark, f"{table_path}/legs") if n.startswith("merge=")]
+    for merge in sorted(begun, reverse=True):
+        state = f"{table_path}/states/{merge}"
+        if RAW.path_exists(spark, f"{state}/_SUCCESS"):
+            rows = spark.read.schema("flight_date date, merge int").parquet(state).collect()
+            return max(begun), {r["flight_date"]: r["merge"] for r in rows}
+    return max(begun, default=0), {}
+
+
+def _read_legs(spark: SparkSession, table_path: str, versions: dict) -> DataFrame:
+    schema = _leg_table_schema()
+    if not versions:
+        return spark.createDataFrame([], schema)
+    paths = [f"{table_path}/legs/merge={merge}/flight_date={day}" for day, merge in versions.items()]
+    with_merge = T.StructType([*schema.fields, T.StructField("merge", T.IntegerType())])
+    return spark.read.schema(with_merge).option("basePath", f"{table_path}/legs").parquet(*paths).select(*schema.names)
+
+
 def merge_batch(spark: SparkSession, batch_legs: DataFrame, table_path: str) -> None:
-    """Upsert curated, keyed legs into the leg table partitioned by flight date.
-
-    Only the flight-date partitions the batch touches are read, merged with
-    the batch (newest version per key wins, so merging a batch twice or out
-    of order changes nothing) and replaced. Dynamic replacement writes to a
-    staging folder and swaps partitions only when every task has finished
-    reading, so reading and replacing the same partitions in one job is safe,
-    and a lost executor only re-reads the untouched originals.
+    """Upsert curated, keyed legs into the leg table, which has one writer at a time.
+
+    Only the flight dates that the batch touches are read and merged with it; the newest version per
+    key wins, so merging a batch twice or out of order changes nothing. The merged legs go to a folder
+    of their own. Then a new state, one row per flight date, says which folder holds each date. Until
+    that is complete, readers and later merges keep to the state before it, so a merge that stops at
+    any point loses nothing. Replaced folders stay for readers that still use them.
     """
-    data_path = f"{table_path.rstrip('/')}/legs"
-    if RAW.path_exists(spark, data_path):
-        touched = [r["flight_date"] for r in batch_legs.select("flight_date").distinct().collect()]
-        existing = spark.read.schema(_leg_table_schema()).parquet(data_path).where(F.col("flight_date").isin(touched))
-        combined = existing.unionByName(batch_legs.select(*_leg_table_schema().fieldNames()))
-    else:
-        combined = batch_legs.select(*_leg_table_schema().fieldNames())
-    merged = keep_latest(combined)
-    (
-        merged.hint("rebalance", "flight_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("flight_date")
-        .parquet(data_path)
-    )
+    table_path = table_path.rstrip("/")
+    touched = [r["flight_date"] for r in batch_legs.select("flight_date").distinct().collect()]
+    if not touched:
+        return
+    last, versions = _leg_versions(spark, table_path)
+    existing = _read_legs(spark, table_path, {day: versions[day] for day in touched if day in versions})
+    merged = keep_latest(existing.unionByName(batch_legs.select(*_leg_table_schema().names)))
+    merged.hint("rebalance", "flight_date").write.partitionBy("flight_date").parquet(f"{table_path}/legs/merge={last + 1}")
+    state = list((versions | dict.fromkeys(touched, last + 1)).items())
+    spark.createDataFrame(state, "flight_date date, merge int").coalesce(1).write.parquet(f"{table_path}/states/{last + 1}")
 
 
 def _leg_table_schema() -> T.StructType:
@@ -267,19 +313,20 @@ def upsert_late_corrections(spark: SparkSession, flight_rows: DataFrame, table_p
     dates already merged, and re-merging one changes nothing.
     """
     done = _merged_dates(spark, table_path)
-    days = [r["ingest_date"] for r in flight_rows.select("ingest_date").distinct().orderBy("ingest_date").collect()]
+    days = sorted({r["ingest_date"] for r in flight_rows.select("ingest_date").distinct().collect()} - done)
+    landings = by_landing_date(keyed_legs(flight_rows.where(F.col("ingest_date").isin(days))))
     for day in days:
-        if day in done:
-            continue
-        merge_batch(spark, keyed_legs(_day(flight_rows, day)), table_path)
-        spark.createDataFrame([(day,)], "ingest_date date").write.mode("append").parquet(
+        merge_batch(spark, _day(landings, day), table_path)
+        spark.createDataFrame([(day,)], "ingest_date date").coalesce(1).write.mode("append").parquet(
             f"{table_path.rstrip('/')}/{MERGED_LOG}"
         )
     return read_leg_table(spark, table_path)
 
 
 def read_leg_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(_leg_table_schema()).parquet(f"{table_path.rstrip('/')}/legs")
+    """The current legs, as of the last complete merge."""
+    table_path = table_path.rstrip("/")
+    return _read_legs(spark, table_path, _leg_versions(spark, table_path)[1])
 
 
 # --- quarantine ------------------------------------------------------------

@@ -114,7 +114,8 @@ def partition_layout(spark: SparkSession, path: str, where=None) -> DataFrame:
     )
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -131,7 +132,7 @@ def verify_output(spark: SparkSession, path: str, run_date: str | _dt.date) -> D
     """
     d = parse_run_date(run_date)
     day_path = f"{path.rstrip('/')}/year={d.year}/month={d.month}/day={d.day}"
-    origins = [n for n in _list_dirs(spark, day_path) if n.startswith("origin=")]
+    origins = [n for n in list_folders(spark, day_path) if n.startswith("origin=")]
     if not origins:
         raise OutputCheckError(f"no output partition exists for run date {d.isoformat()}")
     layout = partition_layout(
@@ -179,21 +180,18 @@ def compact(spark: SparkSession, path: str, target: str, target_file_bytes: int
     files per partition of the new location.
     """
     zone = read_processed(spark, path)
-    sizes = (
-        zone.select(*S.PARTITION_NAMES, F.col("_metadata.file_path").alias("_f"),
-                    F.col("_metadata.file_size").alias("_size"))
-        .distinct()
-        .groupBy(*S.PARTITION_NAMES)
-        .agg(F.sum("_size").alias("_bytes"))
-        .withColumn("_files", F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_file_bytes))))
-        .select(*S.PARTITION_NAMES, "_files")
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/", 1).alias("_folder")
+    # The listing alone has the sizes; no file is opened for them.
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    sizes = listing.select(folder, "length").groupBy("_folder").agg(
+        F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_file_bytes))).alias("_files")
     )
     row_hash = F.xxhash64(*[F.col(n) for n in zone.columns])
     planned = (
-        zone.join(sizes, list(S.PARTITION_NAMES))
+        zone.select("*", folder).join(sizes, "_folder")
         .withColumn("_bucket", F.pmod(row_hash, F.col("_files")))
         .repartition(*S.PARTITION_NAMES, "_bucket")
-        .drop("_files", "_bucket")
+        .drop("_folder", "_files", "_bucket")
     )
     planned.write.mode("errorifexists").partitionBy(*S.PARTITION_NAMES).parquet(target)
     return partition_layout(spark, target).select(

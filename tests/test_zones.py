@@ -159,3 +159,29 @@ def test_backfill_replays_requests_in_order(spark, scratch):
         (2025, 7, 15, "AAA"): 1,
         (2025, 7, 15, "CCC"): 1,
     }
+
+
+def test_merge_that_stops_before_its_state_is_complete_loses_nothing(spark, scratch):
+    table = os.path.join(scratch, "legs")
+    merge = lambda rows: D.merge_batch(spark, D.keyed_legs(text_rows(spark, rows)), table)
+    legs = lambda: sorted((r.flight_number, r.arr_delay_minutes) for r in D.read_leg_table(spark, table).collect())
+    merge([leg(flight_number="1"), leg(flight_number="2")])
+    # What a merge leaves that stopped after writing its legs, and one that stopped while writing its state.
+    for number, folder in ((2, "legs/merge=2/flight_date=2025-07-14"), (3, "legs/merge=3"), (3, "states/3")):
+        os.makedirs(os.path.join(table, folder))
+    assert legs() == [("1", 10), ("2", 10)]
+    correction = [leg(flight_number="2", ingest_date="2025-07-16", arr_delay_minutes="99")]
+    merge(correction)
+    merge(correction)
+    assert legs() == [("1", 10), ("2", 99)]
+
+
+def test_compaction_keeps_rows_and_leaves_one_file_per_small_partition(spark, scratch):
+    zone, target = os.path.join(scratch, "zone"), os.path.join(scratch, "compacted")
+    rows = text_rows(spark, [leg(flight_number=str(k), origin="AAA" if k % 3 else None) for k in range(30)])
+    curated = curate_flights(rows, "2025-07-15")
+    curated.repartition(6).write.partitionBy(*S.PARTITION_NAMES).parquet(zone)
+    report = {r.origin: (r.rows, r.files_after) for r in P.compact(spark, zone, target).collect()}
+    assert report == {"AAA": (20, 1), "UNK": (10, 1)}
+    numbers = lambda path: sorted(r.flight_number for r in P.read_processed(spark, path).collect())
+    assert numbers(target) == numbers(zone)
