@@ -22,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from legworks.llm.graph import clusters, components, stored
 
@@ -52,14 +53,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and its fingerprint as a signed long."""
+    """The rows of ``docs`` with the fingerprint of their text, ``bits``, as a signed long in its place."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others.names), pa.array(found.view(np.int64))], [*others.names, "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id bigint, bits bigint")
+    others = docs.drop("text").schema
+    return docs.mapInArrow(hashed, StructType([*others.fields, StructField("bits", LongType())]))
 
 
 def family_keys(bits: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
@@ -128,10 +130,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     other. Rows with a null doc_id form components without one unless they link with others.
     Columns other than doc_id and text are not read.
     """
-    hashed = stored(fingerprints(docs, shingle_words), "fingerprints")
+    hashed = stored(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
     nodes = hashed.groupBy("bits").agg(F.min("doc_id").alias("node"))
     found = components(near_fingerprints(stored(nodes.where("node is not null"), "nodes"), max_bits))
     roots = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return hashed.join(roots, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of every group of near duplicates, with the columns of ``docs``.
+
+    Documents link as in ``near_duplicate_groups``, whether or not they have a doc_id and however many
+    rows share it. The row with the smallest doc_id stays; one without comes last.
+    """
+    # Ids may be null or repeated, so rows are told apart by a number that is written with them.
+    rows = stored(
+        fingerprints(docs.select(F.struct("*").alias("doc"), "text"), shingle_words)
+        .withColumns({"row": F.monotonically_increasing_id(), "digest": F.xxhash64("doc.text")}), "fingerprints",
+    )
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "digest", "row")
+    nodes = stored(rows.groupBy("bits").agg(F.min(order).alias("first")), "nodes")
+    found = components(near_fingerprints(nodes.select(F.col("bits").alias("node"), "bits"), max_bits))
+    chosen = (
+        nodes.join(found, F.col("bits") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "bits").alias("component")).agg(F.min("first").alias("first"))
+    )
+    return rows.join(chosen.select("first.row"), "row", "left_semi").select("doc.*")

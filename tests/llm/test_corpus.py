@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from legworks.llm import bpe, crf, dialogues, language, licenses, packing, quality, repeats, simhash, sketch, vectors
 
 SCHEMA = "doc_id bigint, text string, section string, score double, n_words string, lang_pred string, grp int"
@@ -135,6 +136,15 @@ def test_simhash_equals_brute_force(docs, empty, texts):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, empty):
+    a, b, c, d, e = (made_up_text(200) for _ in range(5))
+    rows = [(1, a), (1, a), (1, b), (None, a), (None, c), (None, d), (None, d), (3, e), (2, e), (2, e), (None, e)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each(spark, table, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (1, b), (None, c), (None, d), (2, e)], key=str)
+    assert corpus_pipeline.one_of_each(spark, empty, "").count() == 0
+
+
 def test_near_fingerprints_find_every_pair(spark):
     seeds = RANDOM.integers(0, 1 << 63, 60)
     flipped = [int(s) ^ sum(1 << int(b) for b in RANDOM.choice(63, k, replace=False)) for s in seeds for k in (0, 1, 2, 3, 4)]
