@@ -3,8 +3,9 @@
 Every two neighbouring words of a text are looked up among those of the templates. A hit at word p
 of the text and word q of a template votes for the diagonal p - q, where the template would start.
 A short name counts where its diagonal has all votes. A longer notice may have lost or gained words,
-so diagonals that lie close together are merged, and the span they cover is kept if it has enough
-votes for the template's length. All steps are DataFrame operations.
+so diagonals that lie close together are merged, and the span they cover is kept if enough of the
+template's pairs follow each other in it; repeating some of them adds nothing. All steps are DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -22,6 +23,14 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "licensed under cc by nc 4 0": "cc-by-nc",
 }
+#: SQL for the most pairs of a template that a span has in the template's order: ``best`` holds, for each
+#: place in the template, the longest such row of pairs that ends there.
+IN_ORDER = """aggregate(
+    array_sort(flatten(transform(found, d -> transform(d.places, at -> struct(d.diagonal + at as p, -at as back))))),
+    array_repeat(0, pairs),
+    (best, hit) -> transform(best, (n, at) -> if(at = -hit.back, greatest(n, 1 + coalesce(array_max(slice(best, 1, at)), 0)), n)),
+    best -> array_max(best)
+)"""
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Diagonals at most this far apart belong to one notice.
 APART = 3
@@ -48,7 +57,7 @@ def scan_licenses(docs: DataFrame, enough: float = 0.7) -> DataFrame:
     places of a name, first_word and last_word are the smallest and largest word such a place starts at
     (from 0, null without one). base_labels has the labels of names found, labels those of notices as
     well, both sorted and joined by commas, empty where there are none. score is the largest share of
-    a template's word pairs that a kept span has, 0 without one; notices need ``enough`` of theirs.
+    a template's word pairs that a kept span has in order, 0 without one; notices need ``enough`` of theirs.
     A null text counts as empty. Documents are told apart by doc_id and text, so repeated rows come out
     alike. Only the columns doc_id and text are read.
     """
@@ -60,17 +69,18 @@ def scan_licenses(docs: DataFrame, enough: float = 0.7) -> DataFrame:
     votes = (
         pairs.join(F.broadcast(templates(docs.sparkSession)), "pair")
         .groupBy("doc_id", "text_hash", "template", "label", "exact", "pairs", (F.col("p") - F.col("at")).alias("diagonal"))
-        .agg(F.count_distinct("at").alias("votes"))
+        .agg(F.collect_set("at").alias("places"))
     )
-    names = votes.where("exact and votes = pairs").select("doc_id", "text_hash", "label", "exact", "diagonal", F.lit(1.0).alias("share"))
+    names = votes.where("exact and size(places) = pairs").select("doc_id", "text_hash", "label", "exact", "diagonal", F.lit(1.0).alias("share"))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     notices = (
         votes.where("not exact")
         .withColumn("starts", (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(along) > APART).cast("int"))
         .withColumn("span", F.sum("starts").over(along))
-        .groupBy("doc_id", "text_hash", "template", "label", "exact", "span")
-        .agg(F.min("diagonal").alias("diagonal"), F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("share"))
-        .where(F.col("share") >= enough).select("doc_id", "text_hash", "label", "exact", "diagonal", "share")
+        .groupBy("doc_id", "text_hash", "template", "label", "exact", "pairs", "span")
+        .agg(F.min("diagonal").alias("diagonal"), F.collect_list(F.struct("diagonal", "places")).alias("found"))
+        .where(F.size(F.array_distinct(F.flatten("found.places"))) / F.col("pairs") >= enough)
+        .withColumn("share", F.expr(IN_ORDER) / F.col("pairs")).where(F.col("share") >= enough).select("doc_id", "text_hash", "label", "exact", "diagonal", "share")
     )
     joined = lambda labels: F.array_join(F.sort_array(F.collect_set(labels)), ",")
     base = F.when(F.col("exact"), F.col("diagonal")).cast("long")

@@ -201,6 +201,13 @@ def test_changed_license_notice(spark):
     assert (got.labels, got.base_labels, got.n_base) == ("bsd", "", 0) and 0.7 <= got.score <= 1
 
 
+def test_repeated_words_are_no_license_notice(spark):
+    notice = next(t for t, label in licenses.NOTICES.items() if label == "mit")
+    rows = [(1, "free of charge " * 6), (2, "free of charge " * 6 + notice), (3, "cc by nc by cc licensed under 4 0 nc 4")]
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: ("", 0.0), 2: ("mit", 1.0), 3: ("", 0.0)}
+
+
 def test_version_fingerprints(docs, empty, texts, monkeypatch):
     monkeypatch.setattr(sketch, "GROUP_DOCS", 10)
     rows = {r.doc_id: r for r in sketch.compare_with_edits(docs).collect()}
