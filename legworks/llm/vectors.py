@@ -7,6 +7,9 @@ group, every vector opens a window around its own place on each of ``PROJECTIONS
 in how many of them another vector falls. Pairs whose count reaches what linked ones almost always
 reach are verified by their cosine in double precision.
 
+Where many vectors meet, they are dealt into blocks, and every two blocks are compared in a task of
+their own, so that no task grows with the number of vectors that are near each other.
+
 Measured on random 64-dimensional vectors, a pair at cosine 0.9 meets with probability 0.98, one at
 0.95 with 0.999.
 """
@@ -25,8 +28,8 @@ from pyspark.sql import functions as F
 from legworks.llm.graph import clusters, components, stored
 
 TABLES, DIRECTIONS, PROJECTIONS = 16, 64, 64
-#: Vectors per group of keys, on average, and pairs compared at a time.
-GROUP_ROWS, PAIRS_AT_ONCE = 10_000, 20_000
+#: Vectors per group of keys and per block of one key, on average, and pairs compared at a time.
+GROUP_ROWS, BLOCK_ROWS, PAIRS_AT_ONCE = 10_000, 5_000, 20_000
 
 
 @lru_cache(maxsize=8)
@@ -69,7 +72,6 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     vectors = vectors.select("vec_id", F.when(usable, F.col("embedding").cast("array<double>")).alias("embedding"))
     nodes = stored(vectors.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    groups = max(1, nodes.count() * TABLES // GROUP_ROWS)
     half, enough = calibrated(cosine)
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,46 +83,67 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                 unit = own["embedding"].flatten().to_numpy().reshape(-1, width)
                 unit = unit / np.abs(unit).max(1, keepdims=True)
                 unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-                keys = table_keys(unit)
-                raw, all_keys = ([r.tobytes() for r in x] for x in (unit, keys))
-                for t in range(TABLES):
-                    key = keys[:, t].astype(np.int64) * TABLES + t
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array((key * 2654435761 >> 16) % groups, pa.int64()), pa.array(key), own["node"], own["copies"],
-                         pa.array(raw, pa.binary()), pa.array(all_keys, pa.binary()), pa.array([width] * len(key), pa.int32())],
-                        ["grp", "key", "node", "copies", "unit", "keys", "width"],
-                    )
+                keys = table_keys(unit) * TABLES + np.arange(TABLES, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [own["node"], own["copies"], pa.array([r.tobytes() for r in unit], pa.binary()),
+                     pa.array(list(keys), pa.list_(pa.int32())), pa.array([width] * len(keys), pa.int32())],
+                    ["node", "copies", "unit", "keys", "width"],
+                )
 
     def counted(table: pa.Table) -> pa.Table:
-        table = table.take(pa.array(np.argsort(table["key"].to_numpy(), kind="stable"))).combine_chunks()
-        key, node, copies = (table[c].to_numpy() for c in ("key", "node", "copies"))
+        key, low, high, own = (table[c].to_numpy() for c in ("key", "low", "high", "own"))
+        order = np.lexsort((own, high, low, key))
+        key, low, high, own = (x[order] for x in (key, low, high, own))
+        table = table.select(["node", "copies", "unit", "keys"]).take(pa.array(order)).combine_chunks()
+        node, copies = (table[c].to_numpy() for c in ("node", "copies"))
         unit = np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(key), -1)
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int32).reshape(len(key), -1)
+        keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(key), -1)
         places = unit @ directions(unit.shape[1])[1]
         earlier = np.arange(TABLES) < (key % TABLES)[:, None]
-        ends = np.searchsorted(key, key, side="right")
+        # A row is compared with those from begin to end: the later ones of its block, or all of the other block.
+        bounds = np.flatnonzero(np.r_[True, (np.diff(key) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0), True])
+        cell = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        end = bounds[1:][cell]
+        second = np.bincount(cell, own == high).astype(np.int64)[cell]
+        begin = np.where(low == high, np.arange(len(key)) + 1, np.where(own == low, end - second, end))
         count, linked = np.zeros(len(key), np.int64), np.zeros(len(key), bool)
-        first, apart = np.arange(len(key)), 1
-        while len(first := first[first + apart < ends[first]]):
+        first, apart = np.arange(len(key)), 0
+        while len(first := first[begin[first] + apart < end[first]]):
             for a in np.array_split(first, len(first) // PAIRS_AT_ONCE + 1):
-                a = a[(np.abs(places[a] - places[a + apart]) <= half).sum(1) >= enough]
-                a = a[np.einsum("ij,ij->i", unit[a], unit[a + apart]) >= cosine]
-                linked[a] = True
-                a = a[~((keys[a] == keys[a + apart]) & earlier[a]).any(1)]  # else an earlier table has counted the pair
-                count[a] += copies[a + apart]
-                count[a + apart] += copies[a]
+                b = begin[a] + apart
+                new = ~((keys[a] == keys[b]) & earlier[a]).any(1)  # else an earlier table counts the pair
+                a, b = a[new], b[new]
+                near = (np.abs(places[a] - places[b]) <= half).sum(1) >= enough
+                a, b = a[near], b[near]
+                near = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
+                a, b = a[near], b[near]
+                linked[a] = linked[b] = True
+                count[a] += copies[b]
+                np.add.at(count, b, copies[a])
             apart += 1
-        root = np.arange(len(key))
-        for start, end in np.unique(np.stack([np.searchsorted(key, key[linked]), ends[linked]], 1), axis=0):
-            own = unit[start:end]
-            root[start:end] = start + clusters(end - start, lambda i, others, own=own: own[others] @ own[i] >= cosine)
-        some = (count > 0) | (root != np.arange(len(key)))
+        root, some = np.arange(len(key)), np.flatnonzero(linked)
+        for members in np.split(some, np.flatnonzero(np.diff(cell[some])) + 1):
+            near_ones = unit[members]
+            root[members] = members[clusters(len(members), lambda i, others, x=near_ones: x[others] @ x[i] >= cosine)]
         return pa.table({"node": node[some], "links": count[some], "root": node[root][some]})
 
-    found = stored(
-        nodes.mapInArrow(keyed, "grp bigint, key bigint, node bigint, copies bigint, unit binary, keys binary, width int")
-        .groupBy("grp", "width").applyInArrow(counted, "node bigint, links bigint, root bigint"), "links",
+    vectors_keyed = nodes.mapInArrow(keyed, "node bigint, copies bigint, unit binary, keys array<int>, width int")
+    # Only keys of more than a block are listed, so there are few next to the vectors.
+    large = stored(
+        vectors_keyed.select("width", F.explode("keys").alias("key")).groupBy("width", "key").agg(F.count("*").alias("n"))
+        .where(F.col("n") > BLOCK_ROWS).withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS)), "large_keys",
+    )
+    copied = large.agg(F.sum(F.col("n") * (F.col("blocks") - 1))).first()[0] or 0
+    groups = max(1, (nodes.count() * TABLES + copied) // GROUP_ROWS)
+    blocks = F.coalesce("blocks", F.lit(1))
+    cells = (
+        vectors_keyed.select("*", F.explode("keys").alias("key")).join(F.broadcast(large.drop("n")), ["width", "key"], "left")
+        .withColumn("own", F.pmod(F.xxhash64("unit"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("width", "key", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "copies", "unit", "keys")
+        .withColumn("grp", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups)))
     )
+    found = stored(cells.groupBy("grp", "width").applyInArrow(counted, "node bigint, links bigint, root bigint"), "links")
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
     per_node = (
         nodes.join(linked, "node", "left").join(components(found.select(F.col("node").alias("a"), F.col("root").alias("b"))), "node", "left")

@@ -240,6 +240,27 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.link_vectors(table.limit(0)).count() == 0
 
 
+def test_many_near_vectors_are_compared_in_bounded_groups(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(vectors, "GROUP_ROWS", 40)
+    compared = type(spark.range(0).groupBy("id")).applyInArrow
+
+    def watched(self, func, schema):
+        def counting(table):
+            sizes.add(int(table.num_rows > 300))
+            return func(table)
+        return compared(self, counting, schema)
+
+    monkeypatch.setattr(type(spark.range(0).groupBy("id")), "applyInArrow", watched)
+    centre = RANDOM.normal(size=64)
+    rows = np.concatenate([centre + 0.1 * RANDOM.normal(size=(400, 64)), RANDOM.normal(size=(100, 64))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.link_vectors(table).collect()}
+    assert got == {i: (399, 0) if i < 400 else (0, i) for i in range(500)}
+    assert sizes.value == 0
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # Turns made up for this test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi<|im_end|>"), (1, 2, "bob", None), (1, 3, None, "Yes"), (2, 0, "system", "Alone."), (None, 0, "ann", "Lost")]
