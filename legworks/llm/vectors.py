@@ -2,14 +2,17 @@
 
 Sorting the vectors along a random direction brings near ones together, but also many others. So
 the projections are used twice. Vectors that lie farthest out on the same two of a set of directions
-meet in one group; ``TABLES`` such sets make it all but certain that two linked vectors meet. In a
-group, every vector opens a window around its own place on each of ``PROJECTIONS`` directions and counts
+meet in one group; the lower the cosine, the more such sets are used, so that all but ``MISSED`` of the
+pairs at that cosine meet. In a group, every vector opens a window around its own place on each of ``PROJECTIONS`` directions and counts
 in how many of them another vector falls. Pairs whose count reaches what linked ones almost always
 reach are verified by their cosine in double precision.
 
 Where many vectors meet, they are dealt into blocks, and every two blocks are compared in a task of
 their own, so that no task grows with the number of vectors that are near each other.
 
+Where many vectors meet, they are dealt into blocks, and every two blocks are compared in a task of
+their own, so that no task grows with the number of vectors that are near each other.
+
 Measured on random 64-dimensional vectors, a pair at cosine 0.9 meets with probability 0.98, one at
 0.95 with 0.999.
 """
@@ -27,30 +30,50 @@ from pyspark.sql import functions as F
 
 from legworks.llm.graph import clusters, components, stored
 
-TABLES, DIRECTIONS, PROJECTIONS = 16, 64, 64
+DIRECTIONS, PROJECTIONS = 64, 64
+#: Share of pairs at the cosine asked for that may fail to meet, and as many again that may collide too rarely.
+MISSED = 1e-3
 #: Vectors per group of keys and per block of one key, on average, and pairs compared at a time.
 GROUP_ROWS, BLOCK_ROWS, PAIRS_AT_ONCE = 10_000, 5_000, 20_000
 
 
 @lru_cache(maxsize=8)
-def directions(width: int) -> tuple[np.ndarray, np.ndarray]:
+def directions(width: int, tables: int) -> tuple[np.ndarray, np.ndarray]:
     """Random directions for vectors of a width: those of the tables, two sets each, and the others."""
     random = np.random.default_rng(width)
-    return random.normal(size=(width, 2 * TABLES, DIRECTIONS)), random.normal(size=(width, PROJECTIONS))
+    return random.normal(size=(width, 2 * tables, DIRECTIONS)), random.normal(size=(width, PROJECTIONS))
 
 
-def table_keys(unit: np.ndarray) -> np.ndarray:
+def tables_for(cosine: float, miss: float = MISSED) -> int:
+    """Tables after which a pair at ``cosine`` has met but for ``miss`` of cases.
+
+    Along random directions, the places of two vectors are normal numbers correlated by their cosine,
+    whatever the vectors' length. Drawing such places shows how often both lie farthest out on the same one.
+    """
+    if not 0 < cosine <= 1:
+        raise ValueError("vectors can only be linked by a cosine over 0 and up to 1")
+    random, same, draws = np.random.default_rng(1), 0, 20
+    for _ in range(draws):
+        x, other = random.normal(size=(2, 10_000, DIRECTIONS))
+        y = cosine * x + math.sqrt(1 - cosine * cosine) * other
+        far, rows = np.abs(x).argmax(1), np.arange(len(x))
+        same += np.mean((far == np.abs(y).argmax(1)) & (x[rows, far] * y[rows, far] > 0))
+    meets = (same / draws) ** 2
+    return 1 if meets >= 1 - miss else math.ceil(math.log(miss) / math.log1p(-meets))
+
+
+def table_keys(unit: np.ndarray, tables: int) -> np.ndarray:
     """Per vector and table, the two directions that it lies farthest out on, and to which side."""
-    sets, _ = directions(unit.shape[1])
-    keys = np.empty((len(unit), 2 * TABLES), np.int32)
-    for k in range(2 * TABLES):
+    sets, _ = directions(unit.shape[1], tables)
+    keys = np.empty((len(unit), 2 * tables), np.int32)
+    for k in range(2 * tables):
         along = unit @ sets[:, k]
         far = np.abs(along).argmax(1)
         keys[:, k] = 2 * far + (along[np.arange(len(unit)), far] > 0)
     return keys[:, ::2] * (2 * DIRECTIONS) + keys[:, 1::2]
 
 
-def calibrated(cosine: float, miss: float = 1e-3) -> tuple[float, int]:
+def calibrated(cosine: float, miss: float = MISSED) -> tuple[float, int]:
     """Half a window's width, and the collisions that a pair at ``cosine`` reaches but for ``miss`` of cases."""
     inside, total, below = 0.9, 0.0, 0
     while (total := total + math.comb(PROJECTIONS, below) * inside**below * (1 - inside) ** (PROJECTIONS - below)) < miss:
@@ -72,7 +95,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     vectors = vectors.select("vec_id", F.when(usable, F.col("embedding").cast("array<double>")).alias("embedding"))
     nodes = stored(vectors.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    half, enough = calibrated(cosine)
+    (half, enough), tables = calibrated(cosine), tables_for(cosine)
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +106,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
                 unit = own["embedding"].flatten().to_numpy().reshape(-1, width)
                 unit = unit / np.abs(unit).max(1, keepdims=True)
                 unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-                keys = table_keys(unit) * TABLES + np.arange(TABLES, dtype=np.int32)
+                keys = table_keys(unit, tables) * tables + np.arange(tables, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [own["node"], own["copies"], pa.array([r.tobytes() for r in unit], pa.binary()),
                      pa.array(list(keys), pa.list_(pa.int32())), pa.array([width] * len(keys), pa.int32())],
@@ -98,8 +121,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         node, copies = (table[c].to_numpy() for c in ("node", "copies"))
         unit = np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(key), -1)
         keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(key), -1)
-        places = unit @ directions(unit.shape[1])[1]
-        earlier = np.arange(TABLES) < (key % TABLES)[:, None]
+        places = unit @ directions(unit.shape[1], tables)[1]
+        earlier = np.arange(tables) < (key % tables)[:, None]
         # A row is compared with those from begin to end: the later ones of its block, or all of the other block.
         bounds = np.flatnonzero(np.r_[True, (np.diff(key) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0), True])
         cell = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -134,7 +157,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         .where(F.col("n") > BLOCK_ROWS).withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS)), "large_keys",
     )
     copied = large.agg(F.sum(F.col("n") * (F.col("blocks") - 1))).first()[0] or 0
-    groups = max(1, (nodes.count() * TABLES + copied) // GROUP_ROWS)
+    groups = max(1, (nodes.count() * tables + copied) // GROUP_ROWS)
     blocks = F.coalesce("blocks", F.lit(1))
     cells = (
         vectors_keyed.select("*", F.explode("keys").alias("key")).join(F.broadcast(large.drop("n")), ["width", "key"], "left")

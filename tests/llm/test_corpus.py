@@ -261,6 +261,16 @@ def test_many_near_vectors_are_compared_in_bounded_groups(spark, monkeypatch):
     assert sizes.value == 0
 
 
+@pytest.mark.parametrize("cosine", [0.7, 0.8, 0.9])
+def test_vectors_meet_at_every_cosine(cosine):
+    a, b = RANDOM.normal(size=(2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = cosine * a + math.sqrt(1 - cosine**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    tables = vectors.tables_for(cosine)
+    assert (vectors.table_keys(a, tables) == vectors.table_keys(b, tables)).any(1).mean() > 0.995
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # Turns made up for this test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi<|im_end|>"), (1, 2, "bob", None), (1, 3, None, "Yes"), (2, 0, "system", "Alone."), (None, 0, "ann", "Lost")]
