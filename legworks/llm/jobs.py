@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of Parquet tables: each takes a session and the folder.
 
-``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding)
+``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding)
 and ``conversations`` (conv_id, turn, role, text) lie side by side in it. Classifiers learn from three
 quarters of the documents, by the CRC-32 of their id, and mark the rest as held out.
 """
@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legworks.llm import bpe, dialogues, language, licenses, packing, quality, repeats, simhash, sketch, vectors
+from legworks.llm import (
+    bpe, copies, dialogues, divergence, filters, language, licenses, packing, quality, repeats, simhash, sketch, vectors,
+)
 from legworks.sources.tables import read_table
 
 
@@ -75,3 +77,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation rendered for each of its speakers."""
     return dialogues.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the same text but for white space, and the one of each group that stays."""
+    return copies.mark_copies(read_table(spark, tables_dir, "documents"))
+
+
+def filter_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each of their orders, by language."""
+    return filters.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the words of each source differ from those of others in its language."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
