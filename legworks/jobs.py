@@ -31,6 +31,7 @@ from legworks.operators import repair as REP
 from legworks.operators import reports as R
 from legworks.operators import rotations as ROT
 from legworks.plans import daily as D
+from legworks.plans import salvage as SAL
 from legworks.sources import processed as PZ
 from legworks.sources import raw as RAW
 from legworks.sources import tables as T
@@ -425,13 +426,12 @@ def verify_output(spark: SparkSession, tables_dir: str, day: str = DEFAULT_LANDI
 def register_processed_table(spark: SparkSession, tables_dir: str,
                              days=("2025-07-15", "2025-07-16"), later: str = "2025-07-17",
                              table: str = "processed_flights") -> DataFrame:
-    """Register a zone as a table, add a later day, rediscover, and count rows per partition by SQL."""
+    """Register a zone as a table, load a later day, add its partitions, and count rows per partition by SQL."""
     zone = new_location(spark, "catalog")
     for day in days:
         PZ.write_processed(_curated_day(spark, tables_dir, day), zone)
     PZ.register_table(spark, table, zone)
-    PZ.write_processed(_curated_day(spark, tables_dir, later), zone)
-    PZ.discover_partitions(spark, table)
+    PZ.add_partitions(spark, table, PZ.write_recorded(_curated_day(spark, tables_dir, later), zone))
     return spark.sql(
         f"SELECT year, month, day, origin, count(*) AS row_count FROM {table} "
         "GROUP BY year, month, day, origin"
@@ -485,6 +485,18 @@ def repair_missing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def salvage_csv_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load landed lines by the column names of their own file's header; return the loaded ones."""
+    zone = new_location(utc_session(spark), "salvaged")
+    SAL.salvage_landings(
+        T.csv_lines(spark, tables_dir), T.landed_files(spark, tables_dir), zone, new_location(spark, "salvage-quarantine")
+    )
+    return SAL.read_salvaged(spark, zone).select(
+        "file_id", "line_no", "flight_date", "airline_code", "flight_number", "origin", "dest", "scheduled_dep", "dep_delay_minutes",
+        "arr_delay_minutes", "cancelled", "ingest_ts", "route", "delay_bucket", "year", "month", "day",
+    )
+
+
 def land_raw_batch(spark: SparkSession, tables_dir: str, day: str = DEFAULT_LANDING_DATE,
                    dry_run: bool = False) -> DataFrame:
     """Land one day's rows as CSV under a fresh raw area and read the landing back as text."""

@@ -19,6 +19,7 @@ from legworks.operators.projection import (
     apply_cast_plan,
     derive_route,
     flight_date_partitions,
+    landing_date_partitions,
     normalize_strings,
     origin_sentinel,
     require_columns,
@@ -54,7 +55,8 @@ def curate_flights(
     ``route`` (before the sentinel, so a leg with no origin has route
     ``DEST``), bin the arrival delay, add ``year/month/day`` and finally turn
     a null origin into ``UNK``. ``partition_by="flight_date"`` takes the
-    partition columns from each leg's own date instead of the run date.
+    partition columns from each leg's own date instead of the run date, and
+    ``"ingest_date"`` takes them from the date its file landed on.
     Unknown columns pass through, cleaned if they are text.
     """
     out = clean_flights(df).transform(derive_route).transform(add_delay_bucket)
@@ -62,8 +64,10 @@ def curate_flights(
         out = run_date_partitions(out, run_date)
     elif partition_by == "flight_date":
         out = flight_date_partitions(out)
+    elif partition_by == "ingest_date":
+        out = landing_date_partitions(out)
     else:
-        raise ValueError(f"partition_by must be 'run_date' or 'flight_date', not {partition_by!r}")
+        raise ValueError(f"partition_by must be 'run_date', 'flight_date' or 'ingest_date', not {partition_by!r}")
     if sentinel:
         out = origin_sentinel(out)
     require_columns(out, S.OUTPUT_CONTRACT_NAMES)

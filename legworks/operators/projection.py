@@ -173,6 +173,11 @@ def flight_date_partitions(df: DataFrame) -> DataFrame:
     })
 
 
+def landing_date_partitions(df: DataFrame) -> DataFrame:
+    """Add ``year``, ``month``, ``day`` of the date that each row's file landed on, its ``ingest_date``."""
+    return df.withColumns({"year": F.year("ingest_date"), "month": F.month("ingest_date"), "day": F.dayofmonth("ingest_date")})
+
+
 UNKNOWN_ORIGIN = "UNK"  # stands for a missing origin in the partition key
 
 

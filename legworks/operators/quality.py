@@ -355,6 +355,22 @@ def suite_report(raw: DataFrame) -> DataFrame:
     return rows.unionByName(key).withColumn("passed", F.col("failed_rows") == 0)
 
 
+def failing_error_rules(raw: DataFrame, by: str) -> DataFrame:
+    """How many error rules of the suite fail within each value of ``by``: rows (by, failing).
+
+    All groups are judged together, each rule in one aggregation that combines in every task.
+    """
+    rules = [rule for rule, severity in ROW_RULES if severity == "error"]
+    failed = raw.groupBy(by).agg(*[F.max(rule_row_flags(checks_for(raw, rule))[1]).alias(rule) for rule in rules])
+    per_key = raw.select(by, *[c.alias(f"_{n}") for n, c in zip(S.LEG_KEY, cleaned_key(raw), strict=True)]).dropna(
+        how="any", subset=[f"_{n}" for n in S.LEG_KEY]
+    ).groupBy(by, *[f"_{n}" for n in S.LEG_KEY]).agg((F.count("*") > 1).alias("_repeats"))
+    repeats = per_key.groupBy(by).agg(F.max("_repeats").alias(KEY_RULE[0]))
+    return failed.join(repeats, by, "left").select(
+        by, sum(F.coalesce(F.col(rule).cast("long"), F.lit(0)) for rule in [*rules, KEY_RULE[0]]).alias("failing")
+    )
+
+
 class GateFailed(RuntimeError):
     """Raised when an error-severity rule fails; carries the collected report rows."""
 

@@ -12,9 +12,10 @@ only sequences them and collects tiny reports.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from legworks import functions as lf
 from legworks import schema as S
+from legworks.operators import landing as L
 from legworks.operators import quality as Q
 from legworks.operators.curate import clean_flights, curate_flights, keep_latest
 from legworks.operators.projection import canonical_projection, origin_sentinel, parse_run_date
@@ -31,19 +33,24 @@ from legworks.sources import raw as RAW
 from legworks.workspace import new_location
 
 
-def load_day(spark: SparkSession, raw_root: str, processed_path: str, run_date: str) -> int:
+def load_day(
+    spark: SparkSession, raw_root: str, processed_path: str, *run_dates: str | _dt.date, partition_by: str = "run_date"
+) -> P.Written:
     """Strictly read one landing day, curate it with the run date and write it.
 
-    Returns the rows written; a day with no folder, or only headers, writes
-    nothing. A malformed header, line or value fails before any commit.
+    Returns the rows and partitions written; a day with no folder, or only
+    headers, writes nothing. A malformed header, line or value fails before
+    any commit. ``partition_by="flight_date"`` files each leg under its own
+    date instead of the run date. Several days are written by one job, which
+    fails whole.
     """
-    parse_run_date(run_date)
-    strict = RAW.strict_day_scan(spark, raw_root, run_date)
+    strict = RAW.strict_day_scan(spark, raw_root, *map(parse_run_date, run_dates))
     if strict is None:
-        return 0
-    projected = canonical_projection(strict, allowed_extra=("ingest_date",))
-    curated = curate_flights(projected, run_date)
-    return P.write_processed(curated, processed_path)
+        return P.Written(0, [])
+    # The run date is also the date of the folder. Taken from there, it leaves all days the same compiled code.
+    by = "ingest_date" if partition_by == "run_date" else partition_by
+    projected = canonical_projection(strict, names=(*S.FLIGHT_NAMES, "ingest_date"))
+    return P.write_recorded(curate_flights(projected, None, partition_by=by).drop("ingest_date"), processed_path)
 
 
 def daily_batch_load(spark: SparkSession, raw_root: str, processed_path: str, run_date: str) -> DataFrame:
@@ -81,6 +88,36 @@ class Stage:
     detail_count: int | None
 
 
+def run_stages(
+    files: int, validate: bool, failing_rules: Callable[[], int | None], load: Callable[[], P.Written], verify: Callable[[P.Written], int]
+) -> list[Stage]:
+    """Readiness, validation, load and verification of one requested load; the first failure stops the rest.
+
+    ``failing_rules`` counts the error rules that fail, or gives None where the files can't be judged.
+    ``verify`` counts the partitions found after the load.
+    """
+    stages = [Stage("readiness", "passed" if files else "failed", files)]
+    if files and not validate:
+        stages.append(Stage("validation", "skipped", None))
+    elif files:
+        failing = failing_rules()
+        stages.append(Stage("validation", "passed" if failing == 0 else "failed", failing))
+    if stages[-1].status != "failed":
+        try:
+            written = load()
+            stages.append(Stage("load", "passed", written.rows))
+        except (RAW.MalformedLandingError, SparkRuntimeException):  # bad input; a lost cluster is no failed load
+            stages.append(Stage("load", "failed", None))
+    if len(stages) == 3 and stages[-1].status == "passed":
+        partitions = verify(written)
+        stages.append(Stage("verify", "passed" if partitions else "failed", partitions))
+    names = ("readiness", "validation", "load", "verify")
+    return stages + [Stage(name, "not_run", None) for name in names[len(stages):]]
+
+
+STAGE_COLUMNS = "stage string, status string, detail_count bigint"
+
+
 def gated_daily_load(
     spark: SparkSession,
     raw_root: str,
@@ -93,44 +130,99 @@ def gated_daily_load(
     Nothing is written unless files have landed and, when enabled, no
     error rule fails on the day's raw lines.
     """
-    stages: list[Stage] = []
-    listing = RAW.file_manifest(spark, RAW.day_folder(raw_root, run_date))
-    files = listing.count()
-    stages.append(Stage("readiness", "passed" if files > 0 else "failed", files))
-    ok = files > 0
-
-    if not ok:
-        stages.append(Stage("validation", "not_run", None))
-    elif not validate:
-        stages.append(Stage("validation", "skipped", None))
-    else:
-        raw_text = RAW.read_text_day(spark, raw_root, run_date)
-        gate = Q.validation_gate(raw_text, enabled=True)
-        stages.append(Stage("validation", "passed" if gate.passed else "failed", gate.failing_error_rules))
-        ok = gate.passed
-
-    if not ok:
-        stages.append(Stage("load", "not_run", None))
-        stages.append(Stage("verify", "not_run", None))
-    else:
+    def verified(written: P.Written) -> int:
         try:
-            written = load_day(spark, raw_root, processed_path, run_date)
-            stages.append(Stage("load", "passed", written))
-        except (RAW.MalformedLandingError, SparkRuntimeException):  # bad input; a lost cluster is no failed load
-            stages.append(Stage("load", "failed", None))
-            ok = False
-        if not ok:
-            stages.append(Stage("verify", "not_run", None))
-        else:
-            try:
-                partitions = P.verify_output(spark, processed_path, run_date).count()
-                stages.append(Stage("verify", "passed", partitions))
-            except P.OutputCheckError:
-                stages.append(Stage("verify", "failed", 0))
-    return spark.createDataFrame(
-        [(s.stage, s.status, s.detail_count) for s in stages],
-        "stage string, status string, detail_count bigint",
+            return P.verify_output(spark, processed_path, run_date).count()
+        except P.OutputCheckError:
+            return 0
+
+    stages = run_stages(
+        RAW.file_manifest(spark, RAW.day_folder(raw_root, run_date)).count(),
+        validate,
+        lambda: Q.validation_gate(RAW.read_text_day(spark, raw_root, run_date)).failing_error_rules,
+        lambda: load_day(spark, raw_root, processed_path, run_date),
+        verified,
+    )
+    return spark.createDataFrame([(s.stage, s.status, s.detail_count) for s in stages], STAGE_COLUMNS)
+
+
+@dataclass
+class LandingVerdict:
+    """What stands against loading a landing date: rules its rows break, and text that the strict read refuses."""
+
+    failing_rules: int = 0
+    misshapen: bool = False
+    bad_values: bool = False
+
+
+def judge_landings(spark: SparkSession, raw_root: str, days: Iterable[_dt.date]) -> dict[_dt.date, LandingVerdict]:
+    """Judge many landing dates together, in one pass over their lines and two over their rows."""
+    verdicts = {day: LandingVerdict() for day in days}
+    of_days = F.col("ingest_date").isin([F.lit(d) for d in verdicts])
+    lines = spark.read.text(RAW.dataset_root(raw_root)).where(of_days).select(
+        F.col("_metadata.file_path").alias("file_path"), L.strip_line_end(F.col("value")).alias("line"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_id"),
     )
+    for row in L.file_shape(lines).where(~F.col("header_ok") | (F.col("bad_lines") > 0)).select(RAW.landing_date("file_path")).distinct().collect():
+        verdicts[row[0]].misshapen = True
+    rows = RAW.read_text_area(spark, raw_root).where(of_days)
+    for row in RAW.strict_value_failure(rows).where("bad_value is not null").select("ingest_date").distinct().collect():
+        verdicts[row[0]].bad_values = True
+    for row in Q.failing_error_rules(rows, "ingest_date").collect():
+        verdicts[row["ingest_date"]].failing_rules = row["failing"]
+    return verdicts
+
+
+def load_run_report(spark: SparkSession, raw_root: str, processed_path: str, requests: DataFrame) -> DataFrame:
+    """Run every requested load through its gates: one row per request and stage.
+
+    All landing dates are judged first. Requests then load in the order they were made; neighbours that
+    can't touch each other's partitions load in one job. A request that fails writes nothing and stops no
+    other. Each load is verified by the partitions that it wrote itself. Validation counts the error rules
+    that fail over the date's rows; a wrong header or field count fails it without a count. ``requests`` has
+    request_id, run_date, requested_ts, validate and partition_by, and is small enough to be collected.
+    """
+    ordered = requests.select("request_id", "run_date", "validate", "partition_by").orderBy("requested_ts", "request_id").collect()
+    listed = RAW.file_manifest(spark, RAW.dataset_root(raw_root)).where("length > 0").groupBy(RAW.landing_date("path").alias("day")).count()
+    files = {r["day"]: r["count"] for r in listed.collect()}
+    verdicts = judge_landings(spark, raw_root, {r["run_date"] for r in ordered} & files.keys())
+
+    def may_load(request: Row) -> bool:
+        verdict = verdicts.get(request["run_date"])
+        return verdict is not None and not (verdict.misshapen or verdict.bad_values or request["validate"] and verdict.failing_rules)
+
+    def load(group: list[Row]) -> dict[int, P.Written | None]:
+        """What each request of a group wrote; None where its files turn out malformed after all."""
+        try:
+            written = load_day(spark, raw_root, processed_path, *(r["run_date"] for r in group), partition_by=group[0]["partition_by"])
+        except (RAW.MalformedLandingError, SparkRuntimeException):  # bad input; a lost cluster is no failed load
+            return {group[0]["request_id"]: None} if len(group) == 1 else {k: v for r in group for k, v in load([r]).items()}
+        rows, found = P.written_rows(spark, processed_path, written), {}
+        for request in group:
+            day = request["run_date"]
+            own = [p for p in rows if len(group) == 1 or p[:3] == (day.year, day.month, day.day)]
+            found[request["request_id"]] = P.Written(sum(rows[p] for p in own), own)
+        return found
+
+    loads: dict[int, P.Written | None] = {}
+    for group in independent_loads(r for r in ordered if may_load(r)):
+        loads |= load(group)
+
+    def loaded(request: Row) -> P.Written:
+        written = loads.get(request["request_id"])
+        if written is None:
+            raise RAW.MalformedLandingError(f"the files of {request['run_date']} can't be read strictly")
+        return written
+
+    def failing_rules(request: Row) -> int | None:
+        verdict = verdicts[request["run_date"]]
+        return None if verdict.misshapen else verdict.failing_rules
+
+    rows = [
+        (r["request_id"], s.stage, s.status, s.detail_count) for r in ordered
+        for s in run_stages(files.get(r["run_date"], 0), r["validate"], partial(failing_rules, r), partial(loaded, r), lambda w: len(w.partitions))
+    ]
+    return spark.createDataFrame(rows, "request_id bigint, " + STAGE_COLUMNS)
 
 
 def _day(rows: DataFrame, day) -> DataFrame:

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from legworks import schema as S
 from legworks.operators.projection import parse_run_date
@@ -28,6 +30,14 @@ class OutputCheckError(RuntimeError):
     """Raised when a run's output is missing or incomplete."""
 
 
+@dataclass(frozen=True)
+class Written:
+    """What one write put into a zone: its rows, and the values of each partition it replaced."""
+
+    rows: int
+    partitions: list[Row]
+
+
 def write_processed(
     df: DataFrame,
     path: str,
@@ -35,24 +45,36 @@ def write_processed(
     rebalance: bool = True,
     partition_by: tuple[str, ...] = S.PARTITION_NAMES,
 ) -> int:
-    """Write curated rows with dynamic partition replacement; returns the rows handed to the write.
+    """Write curated rows with dynamic partition replacement; returns the rows handed to the write."""
+    return write_recorded(df, path, rebalance=rebalance, partition_by=partition_by).rows
 
-    The row count is observed during the write itself, so no second pass is
-    needed to reconcile. ``rebalance`` asks adaptive execution to shuffle by
-    the partition columns, splitting a hot origin over several files and
-    merging small ones, instead of every task writing a file per origin.
+
+def write_recorded(
+    df: DataFrame,
+    path: str,
+    *,
+    rebalance: bool = True,
+    partition_by: tuple[str, ...] = S.PARTITION_NAMES,
+) -> Written:
+    """Write curated rows with dynamic partition replacement and record exactly what was written.
+
+    Rows and partitions are observed during the write itself, so no second
+    pass or listing is needed to reconcile. ``rebalance`` asks adaptive
+    execution to shuffle by the partition columns, splitting a hot origin
+    over several files and merging small ones, instead of every task writing
+    a file per origin.
     """
     obs = Observation("written")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if rebalance:
-        out = out.hint("rebalance", *partition_by)
+    # Observed after the shuffle: an empty one is dropped from the plan, and its observations with it.
+    out = df.hint("rebalance", *partition_by) if rebalance else df
     (
-        out.write.mode("overwrite")
+        out.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(*partition_by)).alias("partitions"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return int(obs.get["rows"])
+    return Written(int(obs.get["rows"]), list(obs.get["partitions"]))
 
 
 def replace_day(df: DataFrame, path: str, run_date: str | _dt.date, *, count_rows: bool = True) -> int | None:
@@ -94,6 +116,22 @@ def read_day(spark: SparkSession, path: str, run_date: str | _dt.date) -> DataFr
     )
 
 
+def _day_path(path: str, year: int | None, month: int | None, day: int | None) -> str:
+    """The folder of a day; Spark names a missing value's folder ``__HIVE_DEFAULT_PARTITION__``."""
+    parts = (("year", year), ("month", month), ("day", day))
+    return "/".join([path.rstrip("/"), *(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in parts)])
+
+
+def written_rows(spark: SparkSession, path: str, written: Written) -> dict[Row, int]:
+    """Rows that each partition of a load holds now; only the folders of their days are listed."""
+    if not written.partitions:
+        return {}
+    days = sorted({_day_path(path, r["year"], r["month"], r["day"]) for r in written.partitions})
+    found = spark.read.schema(S.curated_schema()).option("basePath", path).parquet(*days).groupBy(*S.PARTITION_NAMES).count()
+    ours = set(written.partitions)
+    return {r[:-1]: r["count"] for r in found.collect() if r[:-1] in ours}
+
+
 def partition_counts(spark: SparkSession, path: str, *, name: str = "row_count") -> DataFrame:
     """Rows per ``year, month, day, origin`` over the whole zone (empty when it does not exist)."""
     if not path_exists(spark, path):
@@ -151,8 +189,8 @@ def verify_output(spark: SparkSession, path: str, run_date: str | _dt.date) -> D
 def register_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Register the zone as a partitioned Parquet table and discover its partitions.
 
-    Call :func:`discover_partitions` again after later loads; until then the
-    catalog does not know their folders.
+    After later loads call :func:`add_partitions`, or :func:`discover_partitions`
+    to list the whole zone; until then the catalog does not know their folders.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.curated_schema().fields)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -164,6 +202,19 @@ def register_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.table(table)
 
 
+def add_partitions(spark: SparkSession, table: str, written: Written, at_once: int = 500) -> None:
+    """Make the partitions of one load known to the catalog, without listing the rest of the zone."""
+    types = {f.name: f.dataType.simpleString() for f in S.curated_schema().fields}
+
+    def value(name: str, x: object) -> str:
+        text = str(x).replace("\\", "\\\\").replace("'", "\\'")
+        return "NULL" if x is None else f"'{text}'" if types[name] == "string" else str(x)
+
+    specs = [f"PARTITION ({', '.join(f'{k}={value(k, v)}' for k, v in r.asDict().items())})" for r in written.partitions]
+    for start in range(0, len(specs), at_once):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs[start:start + at_once])}")
+
+
 def discover_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.recoverPartitions(table)
 

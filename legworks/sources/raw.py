@@ -46,6 +46,11 @@ def day_folder(raw_root: str, day: str | _dt.date, dataset: str = DATASET) -> st
     return f"{dataset_root(raw_root, dataset)}/ingest_date={day}"
 
 
+def landing_date(path: str) -> Column:
+    """The landing date in the folder names of a column of file paths."""
+    return F.to_date(F.regexp_extract(path, r"ingest_date=(\d{4}-\d{2}-\d{2})", 1))
+
+
 def _text_schema_with_date() -> T.StructType:
     return T.StructType(
         list(S.flight_text_schema().fields) + [T.StructField("ingest_date", T.DateType(), True)]
@@ -202,12 +207,10 @@ def strict_csv_scan(spark: SparkSession, paths: str | list[str], *, base_path: s
     return strict_typing(text)
 
 
-def strict_day_scan(spark: SparkSession, raw_root: str, day: str) -> DataFrame | None:
-    """The strict read of one landing day, or ``None`` when nothing landed for it."""
-    folder = day_folder(raw_root, day)
-    if not path_exists(spark, folder):
-        return None
-    return strict_csv_scan(spark, [folder], base_path=dataset_root(raw_root))
+def strict_day_scan(spark: SparkSession, raw_root: str, *days: str | _dt.date) -> DataFrame | None:
+    """The strict read of some landing days, or ``None`` when nothing landed for any of them."""
+    folders = [f for f in (day_folder(raw_root, day) for day in days) if path_exists(spark, f)]
+    return strict_csv_scan(spark, folders, base_path=dataset_root(raw_root)) if folders else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
