@@ -284,50 +284,39 @@ def replace_run_date(new_rows: DataFrame, processed_path: str, run_date: str) ->
     return P.replace_day(curated, processed_path, run_date)
 
 
-def _with_flight_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_fd", lf.multi_format_date(lf.null_tokens(F.col("flight_date"))))
+def by_flight_date(rows: DataFrame) -> DataFrame:
+    """``rows`` cleaned and stored with a folder per flight date, so that a rebuild opens only the dates it needs."""
+    path = new_location(rows.sparkSession, "flight-dates")
+    cleaned = clean_flights(rows).where("flight_date is not null")
+    cleaned.hint("rebalance", "flight_date").write.partitionBy("flight_date").parquet(path)
+    return rows.sparkSession.read.schema(cleaned.schema).parquet(path)
 
 
-def reload_flight_dates(rows: DataFrame, processed_path: str, through: _dt.date | str,
-                        pending: list | None = None) -> int:
-    """Load landing date(s) into a zone partitioned by each leg's own flight date.
+def reload_flight_dates(kept: DataFrame, processed_path: str, through: _dt.date, touched: Iterable[_dt.date]) -> int:
+    """Rebuild the ``touched`` flight dates from all rows that landed up to ``through``; returns the rows written.
 
-    Every flight date touched by the ``pending`` landing dates (default: just
-    ``through``) is rebuilt from the rows of all landings up to ``through``.
-    Rows of a flight date only accumulate from one landing to the next, so
-    dynamic replacement of the touched partitions never drops an earlier
-    row, and catching up several pending landing dates in one rebuild leaves
-    exactly what loading them one at a time would. Returns the rows written.
+    Rows of a flight date only accumulate from one landing to the next, so replacing its partition never
+    drops an earlier row. A date is one folder with all its origins: a late row rewrites few files.
     """
-    rows = _with_flight_date(rows)
-    through = str(through)
-    pending = [str(d) for d in (pending or [through])]
-    landed = rows.where(F.col("ingest_date") <= F.lit(through).cast("date"))
-    touched = (
-        landed.where(F.col("ingest_date").isin([F.lit(d).cast("date") for d in pending]) & F.col("_fd").isNotNull())
-        .select("_fd").distinct()
-    )
-    rebuild = landed.join(touched, "_fd", "left_semi").drop("_fd")
-    return P.write_processed(curate_flights(rebuild, None, partition_by="flight_date"), processed_path)
+    rows = kept.where(F.col("flight_date").isin(list(touched)) & (F.col("ingest_date") <= F.lit(through)))
+    return P.write_processed(curate_flights(rows, None, partition_by="flight_date"), processed_path, partition_by=("year", "month", "day"))
 
 
-def flight_date_reload(spark: SparkSession, flight_rows: DataFrame, processed_path: str,
-                       one_at_a_time: bool = False) -> int:
-    """Load every landing date into the flight-date zone; returns the rows left out without a date.
+def flight_date_reload(spark: SparkSession, flight_rows: DataFrame, processed_path: str, one_at_a_time: bool = True) -> int:
+    """Load every landing date, in order, into a zone partitioned by flight date; returns the rows without a date.
 
-    With ``one_at_a_time`` each landing date is its own daily load, in date
-    order; otherwise all landing dates are caught up in one rebuild, which
-    leaves the same zone (see :func:`reload_flight_dates`).
+    An index of the flight dates that each landing has rows for limits every load to those. Without
+    ``one_at_a_time`` all landings are caught up in one rebuild, which leaves the same zone.
     """
-    rows = _with_flight_date(flight_rows)
-    days = [str(r["ingest_date"]) for r in rows.select("ingest_date").distinct().orderBy("ingest_date").collect()]
-    if days:
-        if one_at_a_time:
-            for day in days:
-                reload_flight_dates(flight_rows, processed_path, day)
-        else:
-            reload_flight_dates(flight_rows, processed_path, days[-1], pending=days)
-    return rows.where(F.col("_fd").isNull()).count()
+    kept = by_flight_date(flight_rows)
+    landings: dict[_dt.date, list[_dt.date]] = {}
+    for row in kept.select("ingest_date", "flight_date").distinct().collect():
+        landings.setdefault(row["ingest_date"], []).append(row["flight_date"])
+    if landings and not one_at_a_time:
+        landings = {max(landings): sorted({day for days in landings.values() for day in days})}
+    for landing in sorted(landings):
+        reload_flight_dates(kept, processed_path, landing, landings[landing])
+    return flight_rows.count() - kept.count()
 
 
 # --- keyed merge of late corrections ---------------------------------------

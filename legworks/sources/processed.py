@@ -67,16 +67,21 @@ def write_recorded(
     obs = Observation("written")
     # Observed after the shuffle: an empty one is dropped from the plan, and its observations with it.
     out = df.hint("rebalance", *partition_by) if rebalance else df
-    (
-        out.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(*partition_by)).alias("partitions"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
+    _replace_partitions(
+        out.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(*partition_by)).alias("partitions")), path, partition_by
     )
     return Written(int(obs.get["rows"]), list(obs.get["partitions"]))
 
 
+def write_batch(df: DataFrame, path: str) -> None:
+    """The same write inside a stream's micro-batch, where observations are not delivered."""
+    _replace_partitions(df.hint("rebalance", *S.PARTITION_NAMES), path, S.PARTITION_NAMES)
+
+
+def _replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def replace_day(df: DataFrame, path: str, run_date: str | _dt.date, *, count_rows: bool = True) -> int | None:
     """Replace every partition of one day, including origins the new rows no longer have.
 

@@ -14,6 +14,7 @@ from legworks.plans import salvage as SAL
 from legworks.sources import landing as LAND
 from legworks.sources import processed as P
 from legworks.sources import raw as RAW
+from legworks.streaming import flows as FL
 
 HEADER = ",".join(S.FLIGHT_NAMES)
 GOOD = ("2025-07-14,AJ,Made Up Air,0101,N1,AAA,Alpha,BBB,Beta,2025-07-14T10:00:00,2025-07-14T10:05:00,5,"
@@ -203,3 +204,30 @@ def test_a_later_load_adds_only_its_partitions_to_the_catalogue(spark, scratch):
     P.add_partitions(spark, "later_partitions", written, at_once=2)
     assert [tuple(r) for r in count()] == [(15, 3), (16, 3)]
     spark.sql("DROP TABLE later_partitions")
+
+
+def test_files_that_arrive_later_join_their_landing_date(spark, scratch):
+    raw, zone, state, progress = (f"{scratch}/{n}" for n in ("area", "zone", "state", "progress"))
+    folder = lambda day: RAW.day_folder(raw, f"2025-07-{day}")
+    numbered = lambda n: GOOD.replace("0101", n)
+    quoted = GOOD.replace("Made Up Air", '"Made, Up ""Air"""')
+    load = lambda: FL.incremental_file_load(spark, raw, zone, state, progress, max_files_per_trigger=2)
+    rows = lambda: sorted((r.day, r.origin, r.flight_number, r.airline_name) for r in P.read_processed(spark, zone).collect())
+    put(f"{folder(15)}/a.csv", ["\ufeff" + HEADER + "\r", quoted + "\r", "\r", numbered("2") + "\r"])
+    put(f"{folder(15)}/short.csv", [HEADER, numbered("3"), "a,b"])
+    put(f"{folder(16)}/upper.csv", [HEADER.upper(), numbered("4")])
+    load()
+    first = [(15, "AAA", "0101", 'Made, Up "Air"'), (15, "AAA", "2", "Made Up Air")]
+    assert rows() == first
+    load()
+    put(f"{folder(15)}/late.csv", [HEADER, numbered("5").replace("AAA", "CCC"), HEADER])
+    put(f"{folder(17)}/bare.csv", [HEADER])
+    put(f"{folder(18)}/b.csv", [HEADER, numbered("6"), numbered("6")])
+    load()
+    later = [(15, "CCC", "5", "Made Up Air"), (15, "origin".upper(), "flight_number", "airline_name")]
+    assert rows() == sorted([*first, *later, (18, "AAA", "6", "Made Up Air"), (18, "AAA", "6", "Made Up Air")])
+    log = {os.path.basename(r.file_path): (r.ingest_date.day, r.header_ok, r.bad_lines, r.accepted) for r in FL.file_log(spark, state).collect()}
+    assert log == {
+        "a.csv": (15, True, 0, True), "short.csv": (15, True, 1, False), "upper.csv": (16, False, 0, False),
+        "late.csv": (15, True, 0, True), "bare.csv": (17, True, 0, True), "b.csv": (18, True, 0, True),
+    }

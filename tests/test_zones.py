@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from legworks import schema as S
@@ -53,7 +54,7 @@ def test_strict_scan_accepts_good_and_rejects_bad(spark, scratch):
     for name, lines in cases.items():
         path = os.path.join(scratch, name)
         _write_file(path, lines)
-        with pytest.raises(Exception):
+        with pytest.raises((RAW.MalformedLandingError, SparkRuntimeException), match="malformed value|break the CSV contract"):
             RAW.strict_csv_scan(spark, path).select("flight_date").collect()
 
 
@@ -113,7 +114,7 @@ def test_flight_date_reload_one_at_a_time_equals_catch_up(spark, scratch):
     ])
     a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
     assert D.flight_date_reload(spark, rows, a, one_at_a_time=True) == 1
-    assert D.flight_date_reload(spark, rows, b) == 1
+    assert D.flight_date_reload(spark, rows, b, one_at_a_time=False) == 1
     ca = sorted(map(tuple, P.partition_counts(spark, a).collect()))
     cb = sorted(map(tuple, P.partition_counts(spark, b).collect()))
     assert ca == cb == [(2025, 7, 14, "AAA", 2), (2025, 7, 15, "AAA", 1)]
