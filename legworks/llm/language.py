@@ -18,7 +18,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
@@ -72,6 +72,8 @@ class LanguageModel:
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """Each language's share of the words of each text; zeros for a text without letters."""
         out = np.zeros((len(texts), len(self.languages)))
+        if not self.languages:
+            return out
         held: list[list[str]] = []
         total = first = 0
         for row, text in enumerate(texts, 1):
@@ -88,24 +90,34 @@ class LanguageModel:
 
 
 def learn_languages(
-    docs: DataFrame, usable: Column, per_language: int = 150, longest: int = 20_000, steps: int = 25, seed: int = 5
+    docs: DataFrame, usable: Column, per_language: int = 150, pieces_per_text: int = 10, piece_words: int = 20, steps: int = 25, seed: int = 5
 ) -> LanguageModel:
-    """Fit a model on about ``per_language`` of the ``usable`` documents of each non-null ``lang``.
+    """Fit a model on up to ``per_language`` different texts of each non-null ``lang`` of the ``usable`` documents.
 
-    Which documents are taken depends on their text alone; those over ``longest`` characters are left
-    out of the sample.
+    Which texts are taken depends on a hash of the text alone, however often each is repeated. Of every one,
+    up to ``pieces_per_text`` pieces of ``piece_words`` words are learned from, spread over the whole text.
+    Without any known language the model knows none, and every text is undetermined.
     """
-    labelled = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") <= longest)).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        raise ValueError("no document has a known language")
-    languages = sorted(counts)
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
-    taken = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
-    pieces = []
-    for row in labelled.where(taken).limit(4 * per_language * len(languages)).collect():
-        words = WORD.findall(row["text"].lower())
-        pieces += [(row["lang"], words[k:k + 20]) for k in range(0, min(len(words), 200), 20)]
+    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("digest"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
+    chosen = labelled.select("lang", "digest").distinct().withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for lang, digest, text in zip(*(batch[c].to_pylist() for c in ("lang", "digest", "text")), strict=True):
+                words = WORD.findall(text.lower())
+                starts = range(0, len(words), max(piece_words, -(-len(words) // pieces_per_text)))
+                found.append({"lang": lang, "digest": digest, "pieces": [words[k:k + piece_words] for k in starts]})
+            yield pa.RecordBatch.from_pylist(found, pa.schema({"lang": pa.string(), "digest": pa.int64(), "pieces": pa.list_(pa.list_(pa.string()))}))
+
+    # The sample has a bounded number of short pieces, whatever the corpus.
+    texts = labelled.join(F.broadcast(chosen), ["lang", "digest"]).mapInArrow(cut, "lang string, digest long, pieces array<array<string>>")
+    sample = sorted(texts.groupBy("lang", "digest").agg(F.first("pieces").alias("pieces")).collect())
+    pieces = [(r["lang"], piece) for r in sample for piece in r["pieces"]]
+    languages = sorted({lang for lang, _ in pieces})
+    if not languages:
+        return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
     pieces = [pieces[k] for k in np.random.default_rng(seed).permutation(len(pieces))]
     words = [w for _, p in pieces for w in p]
     labels = np.repeat([languages.index(k) for k, _ in pieces], [len(p) for _, p in pieces])
@@ -137,7 +149,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         for batch in batches:
             shares = model.shares(batch["text"].to_pylist())
-            best, known = shares.argmax(1), shares.any(1)
+            known = shares.any(1)
+            shares = shares if model.languages else np.zeros((len(known), 1))
+            best = shares.argmax(1)
             mix = [dict(zip(model.languages, s, strict=True)) if k else None for s, k in zip(shares.round(4).tolist(), known, strict=True)]
             found = [
                 pa.array([model.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], pa.string()),

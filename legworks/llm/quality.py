@@ -92,14 +92,19 @@ def learn_quality(
 
     ``labels`` has doc_id and quality; rows with a null in either teach nothing. Which documents are
     taken depends on their id's hash; those over ``longest`` characters are left out of the sample.
+    Unless documents of both kinds are found, the model is neutral and scores every text 0.5.
     """
     marked = labels.where("quality in (0, 1)").select(F.col("doc_id"), F.col("quality")).where(usable)
     counts = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
+    width = 3 * MEASURES + 1
+    neutral = QualityModel(np.zeros(width), np.ones(width), np.zeros((width, 2)), np.zeros((2, 2)))
     if len(counts) < 2:
-        raise ValueError("labels of both kinds are needed")
+        return neutral
     share = int(min(1.0, sample / sum(counts.values())) * (1 << 30))
     taken = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share).limit(2 * sample)
     rows = docs.where(F.length("text") <= longest).select("doc_id", "text").join(F.broadcast(taken), "doc_id").limit(4 * sample).collect()
+    if len({r["quality"] for r in rows}) < 2:
+        return neutral
     rows = sorted(rows, key=lambda r: (r["doc_id"], r["text"]))
     lines, _, counts = measures([r["text"].encode() for r in rows])
     features = with_neighbours(lines, counts)

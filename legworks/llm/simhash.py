@@ -126,14 +126,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case. Documents
     link when their fingerprints differ in at most ``max_bits`` bits; component_id is the smallest
-    doc_id reachable over links. Null, empty and blank texts have fingerprint zero and link like any
-    other. Rows with a null doc_id form components without one unless they link with others.
-    Columns other than doc_id and text are not read.
+    doc_id reachable over links, or null where no reachable document has an id. Null, empty and blank
+    texts have fingerprint zero and link like any other. Links are between texts: rows that share a doc_id
+    link only if their texts do. An empty table gives no rows. Columns other than doc_id and text are not read.
     """
     hashed = stored(fingerprints(docs.select("doc_id", "text"), shingle_words), "fingerprints")
-    nodes = hashed.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    found = components(near_fingerprints(stored(nodes.where("node is not null"), "nodes"), max_bits))
-    roots = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    nodes = stored(hashed.groupBy("bits").agg(F.min("doc_id").alias("first")), "nodes")
+    found = components(near_fingerprints(nodes.select(F.col("bits").alias("node"), "bits"), max_bits))
+    grouped = nodes.join(found, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("component", "bits").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    roots = grouped.join(smallest, "component").select("bits", "component_id")
     return hashed.join(roots, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -9,12 +9,6 @@ reach are verified by their cosine in double precision.
 
 Where many vectors meet, they are dealt into blocks, and every two blocks are compared in a task of
 their own, so that no task grows with the number of vectors that are near each other.
-
-Where many vectors meet, they are dealt into blocks, and every two blocks are compared in a task of
-their own, so that no task grows with the number of vectors that are near each other.
-
-Measured on random 64-dimensional vectors, a pair at cosine 0.9 meets with probability 0.98, one at
-0.95 with 0.999.
 """
 
 from __future__ import annotations
@@ -87,14 +81,19 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     Two vectors link if their cosine is at least ``cosine``. n_links counts the other rows a vector
     links with, component_id is the smallest vec_id reachable over links, and kept marks the rows
     that carry it. A vector that is null, zero or holds null or non-finite components links with
-    nothing, nor do vectors of different lengths. Columns other than vec_id and embedding are not read.
+    nothing, nor do vectors of different lengths. Links are between rows, whatever their ids: rows that
+    share a vec_id count separately, and rows without one link too. component_id is null where no
+    reachable row has an id; such rows are not kept. An empty table gives no rows. Columns other than vec_id
+    and embedding are not read.
     """
     usable = F.expr(
         "embedding is not null and forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))"
         " and exists(embedding, x -> x <> 0)"
     )
     vectors = vectors.select("vec_id", F.when(usable, F.col("embedding").cast("array<double>")).alias("embedding"))
-    nodes = stored(vectors.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    # Ids may be missing or repeated, so different vectors are told apart by a number that is written with them.
+    different = vectors.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    nodes = stored(different.withColumn("node", F.monotonically_increasing_id()), "vectors")
     (half, enough), tables = calibrated(cosine), tables_for(cosine)
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,12 +167,14 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     found = stored(cells.groupBy("grp", "width").applyInArrow(counted, "node bigint, links bigint, root bigint"), "links")
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
-    per_node = (
-        nodes.join(linked, "node", "left").join(components(found.select(F.col("node").alias("a"), F.col("root").alias("b"))), "node", "left")
-        .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+    edges = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    grouped = nodes.join(linked, "node", "left").join(edges, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    per_node = grouped.join(smallest, "component").select(
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id", F.lit(True).alias("usable")
     )
     return (
         vectors.join(per_node, "embedding", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("vec_id")).alias("component_id"))
+        .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
     )
