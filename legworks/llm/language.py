@@ -99,8 +99,14 @@ def learn_languages(
     Without any known language the model knows none, and every text is undetermined.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("digest"))
+    # A share of the digests leaves a few hundred texts of each language to rank, however large it is.
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("digest").alias("texts")).collect()
+    if not counts:
+        return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, 4 * per_language / max(1, r["texts"])))])
+    few = labelled.select("lang", "digest").where(F.pmod("digest", F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
-    chosen = labelled.select("lang", "digest").distinct().withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    chosen = few.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,12 +118,10 @@ def learn_languages(
             yield pa.RecordBatch.from_pylist(found, pa.schema({"lang": pa.string(), "digest": pa.int64(), "pieces": pa.list_(pa.list_(pa.string()))}))
 
     # The sample has a bounded number of short pieces, whatever the corpus.
-    texts = labelled.join(F.broadcast(chosen), ["lang", "digest"]).mapInArrow(cut, "lang string, digest long, pieces array<array<string>>")
-    sample = sorted(texts.groupBy("lang", "digest").agg(F.first("pieces").alias("pieces")).collect())
+    texts = labelled.join(F.broadcast(chosen), ["lang", "digest"]).groupBy("lang", "digest").agg(F.first("text").alias("text"))
+    sample = sorted(texts.mapInArrow(cut, "lang string, digest long, pieces array<array<string>>").collect())
     pieces = [(r["lang"], piece) for r in sample for piece in r["pieces"]]
     languages = sorted({lang for lang, _ in pieces})
-    if not languages:
-        return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
     pieces = [pieces[k] for k in np.random.default_rng(seed).permutation(len(pieces))]
     words = [w for _, p in pieces for w in p]
     labels = np.repeat([languages.index(k) for k, _ in pieces], [len(p) for _, p in pieces])
