@@ -6,7 +6,7 @@ generation with no Python in the data path. All parsers return null for bad
 input and never raise, whatever the session's ANSI setting.
 """
 
-from legworks.functions.text import NULL_TOKENS, null_tokens, upper_code
+from legworks.functions.text import NULL_TOKENS, null_tokens, row_digest, upper_code
 from legworks.functions.parse import (
     FALSE_WORDS,
     TRUE_WORDS,
@@ -30,7 +30,7 @@ from legworks.functions.flight import (
 )
 
 __all__ = [
-    "NULL_TOKENS", "null_tokens", "upper_code",
+    "NULL_TOKENS", "null_tokens", "row_digest", "upper_code",
     "TRUE_WORDS", "FALSE_WORDS", "lenient_bool", "lenient_double", "lenient_int",
     "multi_format_date", "multi_format_timestamp", "ingest_timestamp",
     "iso_date_strict", "iso_local_time_strict", "iso_utc_time_strict",

@@ -34,3 +34,9 @@ def null_tokens(c: Column, legal: Iterable[str] = ()) -> Column:
 def upper_code(c: Column) -> Column:
     """Upper-case a code with full Unicode case mapping; null stays null."""
     return F.upper(c)
+
+
+def row_digest(names: Iterable[str]) -> Column:
+    """A 128-bit digest of some columns' exact text. Rows share it if they agree in every one, null with null."""
+    # JSON keeps the field names, so a null in one column never looks like a null in another.
+    return F.unhex(F.md5(F.to_json(F.struct(*names))))

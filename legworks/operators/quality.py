@@ -296,31 +296,19 @@ def cleaned_key(raw: DataFrame) -> list[Column]:
 
 
 def _keyed(raw: DataFrame) -> DataFrame:
-    keyed = raw.select(*cleaned_key(raw), *[F.col(n).alias(f"_raw_{n}") for n in S.FLIGHT_NAMES])
+    keyed = raw.select(*cleaned_key(raw), lf.row_digest(S.FLIGHT_NAMES).alias("_version"))
     return keyed.dropna(how="any", subset=list(S.LEG_KEY))
 
 
 def check_primary_key(raw: DataFrame) -> DataFrame:
     """Keys held by two or more rows, with occurrences and distinct raw versions.
 
-    Keys are counted first on the six key columns alone, a narrow
-    aggregation with map-side combining, so a key held by a third of all
-    rows is pre-combined in every task. Only rows of repeated keys -- found
-    by a semi-join that adaptive execution splits when a key is hot -- are
-    then grouped by their full raw content to count versions.
+    The rows are read once. They are counted by key and a digest of their raw
+    content, then by key alone, each time combined in every task first, so a
+    key held by a third of all rows never piles up.
     """
-    keyed = _keyed(raw)
-    repeated = (
-        keyed.groupBy(*S.LEG_KEY).agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-    raw_names = [f"_raw_{n}" for n in S.FLIGHT_NAMES]
-    versions = (
-        keyed.join(repeated.select(*S.LEG_KEY), list(S.LEG_KEY), "left_semi")
-        .groupBy(*S.LEG_KEY, *raw_names).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*S.LEG_KEY).agg(F.count(F.lit(1)).alias("versions"))
-    )
-    return repeated.join(versions, list(S.LEG_KEY)).select(*S.LEG_KEY, "occurrences", "versions")
+    versions = _keyed(raw).groupBy(*S.LEG_KEY, "_version").agg(F.count(F.lit(1)).alias("_n"))
+    return versions.groupBy(*S.LEG_KEY).agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("versions")).where("occurrences > 1")
 
 
 def primary_key_totals(raw: DataFrame) -> DataFrame:

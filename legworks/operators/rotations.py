@@ -39,26 +39,19 @@ def rotation_pairs(legs: DataFrame, airports: DataFrame) -> DataFrame:
         "_day", F.floor(F.unix_seconds(F.col("sched_dep_utc")) / _SECONDS_PER_DAY)
     ).select("tail_number", "_day", _leg_struct().alias("leg"))
 
-    # Within a tail's day.
+    # Within a tail's day. The first legs come from the same window, so the legs are planned and shuffled once.
     w = Window.partitionBy("tail_number", "_day").orderBy("leg")
-    within = u.withColumn("next", F.lead("leg").over(w))
+    days = u.withColumns({"next": F.lead("leg").over(w), "_before": F.lag("leg").over(w)})
 
     # First leg of the tail's next flying day, from one summary row per day.
-    firsts = u.groupBy("tail_number", "_day").agg(F.min("leg").alias("_first"))
-    following = firsts.withColumn(
-        "_next_first", F.lead("_first").over(Window.partitionBy("tail_number").orderBy("_day"))
-    ).select("tail_number", "_day", "_next_first")
-
-    last_of_day = within.where(F.col("next").isNull()).drop("next")
-    stitched = (
-        last_of_day.join(following, ["tail_number", "_day"])
-        .where(F.col("_next_first").isNotNull())
-        .select("tail_number", F.col("leg").alias("prev"), F.col("_next_first").alias("next"))
+    following = days.where(F.col("_before").isNull()).select(
+        "tail_number", "_day", F.lead("leg").over(Window.partitionBy("tail_number").orderBy("_day")).alias("_next_first")
     )
-    inner = within.where(F.col("next").isNotNull()).select(
-        "tail_number", F.col("leg").alias("prev"), "next"
+    return (
+        days.join(following, ["tail_number", "_day"])
+        .select("tail_number", F.col("leg").alias("prev"), F.coalesce("next", "_next_first").alias("next"))
+        .where(F.col("next").isNotNull())
     )
-    return inner.unionByName(stitched)
 
 
 def tail_rotations(legs: DataFrame, airports: DataFrame) -> DataFrame:
