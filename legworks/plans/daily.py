@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from legworks import functions as lf
 from legworks import schema as S
 from legworks.operators import landing as L
 from legworks.operators import quality as Q
