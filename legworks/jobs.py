@@ -145,6 +145,14 @@ def reachable_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return NET.reachable_airports(current_legs(spark, tables_dir))
 
 
+def arrival_delay_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ROT.arrival_delay_sources(current_legs(spark, tables_dir), T.airports(spark, tables_dir))
+
+
+def airline_vs_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.airline_vs_peers(current_legs(spark, tables_dir))
+
+
 def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return NET.missed_connections(current_legs(spark, tables_dir))
 
@@ -368,6 +376,10 @@ GROUP BY ALL
 """
 
 
+def delivery_volume_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PR.delivery_volume_watch(T.landed_files(spark, tables_dir), _rows(spark, tables_dir), T.csv_lines(spark, tables_dir))
+
+
 def raw_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.raw_readiness(T.load_requests(spark, tables_dir), T.landed_files(spark, tables_dir))
 
@@ -463,6 +475,37 @@ def upsert_late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def withdraw_landing(spark: SparkSession, tables_dir: str, file_ids: DataFrame | None = None,
+                     first: str = "2025-07-14", last: str = "2025-07-20") -> DataFrame:
+    """Build the leg table, then take faulty files out: those given, or all with rows landed from ``first`` to ``last``."""
+    rows, table = _rows(spark, tables_dir), new_location(spark, "withdrawn-legs")
+    D.merge_batch(spark, C.keep_latest(D.keyed_legs(rows)), table)
+    if file_ids is None:
+        file_ids = rows.where(F.col("ingest_date").between(first, last)).select("file_id")
+    return D.withdraw_files(spark, rows, file_ids, table)
+
+
+def leg_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every state that each leg was in, with the landing dates between which it held."""
+    path = new_location(spark, "leg-history")
+    H.leg_history(D.keyed_legs(_rows(spark, tables_dir))).write.parquet(path)
+    return spark.read.parquet(path).select(
+        *S.LEG_KEY, "valid_from", "valid_to", "dep_delay_minutes", "arr_delay_minutes", "cancelled", "diverted"
+    )
+
+
+def network_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the current legs of all landing areas as one table; files with drifted headers are read by column name."""
+    path = new_location(spark, "network-legs")
+    landings = {"flight_rows": _rows(spark, tables_dir)}
+    for lines, files in (("csv_lines", "landed_files"), ("export_lines", "export_files")):
+        landings[lines] = SAL.placed_rows(T.read_table(spark, tables_dir, lines), T.read_table(spark, tables_dir, files))
+    SAL.write_network_legs(landings, path)
+    return SAL.read_network_legs(spark, path).select(
+        *S.LEG_KEY, "ingest_date", "landing", "arr_delay_minutes", "cancelled", "delay_bucket"
+    )
+
+
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine rule breakers with reasons and load the rest; return the quarantine read back."""
     quarantine = new_location(spark, "quarantine")

@@ -15,6 +15,8 @@ from legworks import schema as S
 from legworks.operators.curate import keep_latest
 
 FACTS = ("arr_delay_minutes", "cancelled")
+# Columns that say where a row came from. They differ between landings that say the same of a leg.
+ORIGINS = (*S.LANDING_NAMES, "ingest_ts", "data_source")
 
 
 def leg_versions(keyed: DataFrame) -> DataFrame:
@@ -30,6 +32,21 @@ def leg_versions(keyed: DataFrame) -> DataFrame:
     })
 
 
+def leg_history(keyed: DataFrame) -> DataFrame:
+    """Every state that a leg was in, with the landing dates from which (included) to which (not included) it held.
+
+    ``keyed`` holds curated rows with a complete key. A landing that repeats what the last one said of a leg
+    adds no state, whatever file it came in. The state of any past landing date is found by its dates alone.
+    """
+    facts = [c for c in keyed.columns if c not in (*ORIGINS, *S.LEG_KEY)]
+    per_leg = Window.partitionBy(*S.LEG_KEY).orderBy("ingest_date")
+    states = keep_latest(keyed, (*S.LEG_KEY, "ingest_date")).select(*S.LEG_KEY, "ingest_date", F.struct(*facts).alias("state"))
+    changed = states.withColumn("before", F.lag("state").over(per_leg)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.select(
+        *S.LEG_KEY, F.col("ingest_date").alias("valid_from"), F.lead("ingest_date").over(per_leg).alias("valid_to"), "state.*"
+    )
+
+
 def delay_restatements(keyed: DataFrame) -> DataFrame:
     """Per flight date and landing date with rows of it: its figures as known after that landing.
 

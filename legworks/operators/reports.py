@@ -186,6 +186,27 @@ def taxi_time_profile(legs: DataFrame) -> DataFrame:
     )
 
 
+def airline_vs_peers(legs: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Late arrivals per airline and month beside those expected from other airlines at the same airports and days.
+
+    Each leg is expected to be late as often as the legs that other airlines flew from its origin on its
+    date, so weather and busy airports weigh on both sides. Legs without such peers, cancelled legs and
+    those without an arrival delay are left out. Legs are counted per airport, day and airline first; only
+    these counts are compared.
+    """
+    own = legs.where(_not_cancelled() & F.col("arr_delay_minutes").isNotNull()).groupBy("origin", "flight_date", "airline_code").agg(
+        F.count("*").alias("legs"), F.count_if(F.col("arr_delay_minutes") > late_minutes).alias("late")
+    )
+    there = Window.partitionBy("origin", "flight_date")
+    peers = own.withColumns({f"peer_{n}": F.sum(n).over(there) - F.col(n) for n in ("legs", "late")}).where("peer_legs > 0")
+    return (
+        peers.groupBy("airline_code", F.year("flight_date").alias("year"), F.month("flight_date").alias("month"))
+        .agg(F.sum("legs").alias("legs"), F.sum("late").alias("late"),
+             F.sum(F.col("legs") * F.col("peer_late") / F.col("peer_legs")).alias("expected_late"))
+        .withColumn("late_ratio", F.try_divide("late", "expected_late"))
+    )
+
+
 def with_utc_times(legs: DataFrame, airports: DataFrame) -> DataFrame:
     """Legs whose airports are both listed, with scheduled times shifted to UTC.
 

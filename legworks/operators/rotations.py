@@ -10,7 +10,7 @@ whose own window holds one row per flying day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legworks.functions.flight import whole_minutes_between
@@ -24,8 +24,8 @@ LATE_MINUTES = 15
 def _leg_struct():
     return F.struct(
         *[F.col(c) for c in _ORDER],
-        F.col("sched_arr_utc"), F.col("dest"),
-        F.col("dep_delay_minutes"), F.col("arr_delay_minutes"),
+        F.col("dest"), F.col("flight_date"), F.col("sched_arr_utc"),
+        F.col("dep_delay_minutes"), F.col("arr_delay_minutes"), F.col("cancelled"),
     )
 
 
@@ -70,6 +70,33 @@ def tail_rotations(legs: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delay_sources(legs: DataFrame, airports: DataFrame, least_turn: int = 30) -> DataFrame:
+    """Minutes of arrival delay per airline and origin: brought along by the aircraft, arisen before departure, and on the way.
+
+    An aircraft brings along what its last leg was late by, less the turn time beyond ``least_turn``, and never
+    more than the leg's own departure delay. Legs whose aircraft came from elsewhere, or is unknown, inherit
+    nothing. Cancelled legs and those without both delays are left out. The three parts add up to the arrival delay.
+    """
+    def complete(prefix: str = "") -> Column:
+        known = F.col(f"{prefix}dep_delay_minutes").isNotNull() & F.col(f"{prefix}arr_delay_minutes").isNotNull()
+        return known & ~F.coalesce(F.col(f"{prefix}cancelled"), F.lit(False))
+
+    pairs = rotation_pairs(legs, airports).where(complete("next.") & (F.col("next.origin") == F.col("prev.dest")))
+    turn = whole_minutes_between(F.col("prev.sched_arr_utc"), F.col("next.sched_dep_utc"))
+    carried = F.col("prev.arr_delay_minutes") - F.greatest(turn - least_turn, F.lit(0))
+    # A previous leg without a delay of its own carries nothing; least() would skip the missing value.
+    inherited = F.when(carried.isNotNull(), F.greatest(F.least(carried, "next.dep_delay_minutes"), F.lit(0)))
+    brought = pairs.groupBy("next.airline_code", "next.origin").agg(F.coalesce(F.sum(inherited), F.lit(0)).alias("inherited_minutes"))
+    total = legs.where(complete()).groupBy("airline_code", "origin").agg(
+        F.count("*").alias("legs"), F.sum("dep_delay_minutes").alias("departed"), F.sum("arr_delay_minutes").alias("arrived")
+    )
+    inherited_minutes = F.coalesce("inherited_minutes", F.lit(0))
+    return total.join(brought, ["airline_code", "origin"], "left").select(
+        "airline_code", "origin", "legs", inherited_minutes.alias("inherited_minutes"),
+        (F.col("departed") - inherited_minutes).alias("ground_minutes"), (F.col("arrived") - F.col("departed")).alias("en_route_minutes"),
+    )
+
+
 def delay_cascade_chains(legs: DataFrame, airports: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
     """Maximal chains of legs of one tail joined by late arrival then late departure at the same airport.
 

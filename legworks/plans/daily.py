@@ -363,12 +363,42 @@ def merge_batch(spark: SparkSession, batch_legs: DataFrame, table_path: str) ->
     touched = [r["flight_date"] for r in batch_legs.select("flight_date").distinct().collect()]
     if not touched:
         return
-    last, versions = _leg_versions(spark, table_path)
+    _, versions = _leg_versions(spark, table_path)
     existing = _read_legs(spark, table_path, {day: versions[day] for day in touched if day in versions})
-    merged = keep_latest(existing.unionByName(batch_legs.select(*_leg_table_schema().names)))
-    merged.hint("rebalance", "flight_date").write.partitionBy("flight_date").parquet(f"{table_path}/legs/merge={last + 1}")
-    state = list((versions | dict.fromkeys(touched, last + 1)).items())
-    spark.createDataFrame(state, "flight_date date, merge int").coalesce(1).write.parquet(f"{table_path}/states/{last + 1}")
+    _publish(keep_latest(existing.unionByName(batch_legs.select(*_leg_table_schema().names))), table_path, touched)
+
+
+def _publish(legs: DataFrame, table_path: str, touched: list[_dt.date]) -> None:
+    """Make ``legs`` all that the table has of the ``touched`` flight dates."""
+    spark = legs.sparkSession
+    last, versions = _leg_versions(spark, table_path)
+    written = f"{table_path}/legs/merge={last + 1}"
+    legs.hint("rebalance", "flight_date").write.partitionBy("flight_date").parquet(written)
+    # A date that has lost all its legs has no folder.
+    found = {_dt.date.fromisoformat(n.removeprefix("flight_date=")) for n in P.list_folders(spark, written)}
+    state = {day: merge for day, merge in versions.items() if day not in touched} | dict.fromkeys(found, last + 1)
+    spark.createDataFrame(list(state.items()), "flight_date date, merge int").coalesce(1).write.parquet(f"{table_path}/states/{last + 1}")
+
+
+def withdraw_files(spark: SparkSession, flight_rows: DataFrame, files: DataFrame, table_path: str) -> DataFrame:
+    """Take the rows of ``files`` (file_id) out of the leg table; returns what became of each leg they had.
+
+    ``flight_rows`` has every landed row, those of the faulty files too. Only the flight dates that these
+    touch are rebuilt, from the rows that remain, and readers switch to them at once. Legs are removed,
+    restored to what another landing says, or kept because the faulty row was not the current one.
+    Withdrawing twice changes nothing; merging the files' rows again brings the old legs back.
+    """
+    table_path = table_path.rstrip("/")
+    faulty = files.select("file_id", F.lit(True).alias("faulty")).distinct()
+    rows = keyed_legs(flight_rows).join(faulty, "file_id", "left").withColumn("faulty", F.col("faulty").isNotNull())
+    touched = [r["flight_date"] for r in rows.where("faulty").select("flight_date").distinct().collect()]
+    rows = rows.where(F.col("flight_date").isin(touched))
+    _publish(keep_latest(rows.where(~F.col("faulty"))).select(*_leg_table_schema().names), table_path, touched)
+    version = F.struct("ingest_date", "ingest_ts", "file_id")
+    had = rows.groupBy(*S.LEG_KEY).agg(F.bool_or("faulty").alias("touched"), F.max_by("faulty", version).alias("was_current")).where("touched")
+    left = read_leg_table(spark, table_path).select(*S.LEG_KEY, "ingest_date", "arr_delay_minutes", "cancelled")
+    outcome = F.when(F.col("ingest_date").isNull(), "removed").when(F.col("was_current"), "restored").otherwise("kept")
+    return had.join(left, list(S.LEG_KEY), "left").select(*S.LEG_KEY, outcome.alias("outcome"), "ingest_date", "arr_delay_minutes", "cancelled")
 
 
 def _leg_table_schema() -> T.StructType:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legworks import schema as S
-from legworks.operators.curate import curate_flights
+from legworks.operators.curate import curate_flights, keep_latest
 from legworks.operators.salvage import place_fields
+from legworks.plans.daily import keyed_legs
 from legworks.sources.processed import write_processed
 
 NOT_LISTED = "file not listed"
@@ -37,3 +40,28 @@ def salvage_landings(csv_lines: DataFrame, landed_files: DataFrame, processed_pa
 def read_salvaged(spark: SparkSession, processed_path: str) -> DataFrame:
     """The loaded lines, each with the file and line it came from."""
     return spark.read.schema(S.curated_schema().add("file_id", T.LongType()).add("line_no", T.IntegerType())).parquet(processed_path)
+
+
+def placed_rows(csv_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines that can be placed, as landed flight rows: file_id, ingest_date and the declared columns as text."""
+    placed = place_fields(csv_lines).where("reason is null")
+    return placed.join(files.select("file_id", "ingest_date"), "file_id").select(*S.LANDING_NAMES, *S.FLIGHT_NAMES)
+
+
+def write_network_legs(landings: dict[str, DataFrame], path: str) -> None:
+    """Write the current version of every leg found in any of several landing areas, a folder per flight date.
+
+    ``landings`` names each area's landed flight rows. A leg that several areas know counts once, as the
+    latest of them has it; the column ``landing`` names that area.
+    """
+    columns = (*S.LANDING_NAMES, *S.FLIGHT_NAMES, "route", "delay_bucket")
+    versions = [keyed_legs(rows).select(*columns, F.lit(name).alias("landing")) for name, rows in landings.items()]
+    legs = keep_latest(reduce(DataFrame.unionByName, versions))
+    legs.hint("rebalance", "flight_date").write.partitionBy("flight_date").parquet(path)
+
+
+def read_network_legs(spark: SparkSession, path: str) -> DataFrame:
+    fields = {f.name: f for f in S.curated_schema().fields}
+    names = [n for n in (*S.FLIGHT_NAMES, "route", "delay_bucket") if n != "flight_date"]
+    schema = T.StructType([fields[n] for n in names]).add("file_id", "long").add("ingest_date", "date").add("landing", "string")
+    return spark.read.schema(schema.add("flight_date", "date")).parquet(path)
