@@ -24,6 +24,7 @@ from legworks.operators import history as H
 from legworks.operators import landing as L
 from legworks.operators import models as M
 from legworks.operators import network as NET
+from legworks.operators import nowcast as NOW
 from legworks.operators import profiles as PR
 from legworks.operators import projection as P
 from legworks.operators import quality as Q
@@ -171,6 +172,13 @@ def delay_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.delay_risk_model(current_legs(spark, tables_dir))
 
 
+def delay_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curate the landings once, then score every week's legs with that week's model."""
+    path = new_location(spark, "nowcast-versions")
+    D.keyed_legs(_rows(spark, tables_dir)).select(*S.LEG_KEY, *NOW.USED).write.parquet(path)
+    return NOW.delay_nowcast(spark.read.parquet(path))
+
+
 def arrival_delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.arrival_delay_regression(current_legs(spark, tables_dir))
 

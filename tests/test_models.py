@@ -1,12 +1,15 @@
 """Held-out accuracy of the delay models on legs after the training cut-off."""
 
 import os
+import random
+from datetime import datetime, timedelta
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from legworks import jobs
 from legworks import schema as S
+from legworks.operators import nowcast
 
 
 def _truth(spark, folder):
@@ -22,6 +25,36 @@ def test_risk_model_ranks_late_legs(spark, data_dir):
     assert auc >= 0.55
 
 
+def test_nowcast_ranks_late_legs_of_later_weeks(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    scored = jobs.delay_nowcast(spark, folder).cache()
+    truth = _truth(spark, folder).where("flight_date >= '2025-07-07' and not coalesce(cancelled, false) and arr_delay_minutes is not null")
+    labelled = scored.join(truth, list(S.LEG_KEY)).withColumn("label", (F.col("arr_delay_minutes") > 15).cast("double"))
+    assert scored.count() == truth.count() == labelled.where("score between 0 and 1").count()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(labelled)
+    assert auc >= 0.58, auc
+
+
+def test_nowcast_sees_other_departures_of_the_day_until_an_hour_before(spark):
+    """Times and delays are made up."""
+    rng, day = random.Random(5), datetime(2025, 7, 1)
+    rows = []
+    for k in range(120):
+        planned = day + timedelta(minutes=rng.choice([20, 60, 61, 240, 300, 301, 600, 1500]))
+        left = rng.choice([None, planned - timedelta(minutes=90), planned, planned + timedelta(minutes=1), planned + timedelta(minutes=240)])
+        rows.append((k, rng.choice(["AAA", "BBB"]), planned, left, rng.choice([None, -5, 15, 16, 200])))
+    legs = spark.createDataFrame(rows, "id int, origin string, scheduled_dep timestamp, dep_time timestamp, dep_delay_minutes int")
+    got = {r.id: r for r in nowcast.departures_so_far(legs).collect()}
+    assert len(got) == len(rows)
+    for k, origin, planned, _, _ in rows:
+        cutoff = planned - timedelta(hours=1)
+        for span, hours in (("recent", 3), ("day", 24)):
+            seen = [min(max(d, 0), 60) for j, o, _, left, d in rows if j != k and o == origin and left is not None and d is not None
+                    and left.date() == cutoff.date() and cutoff - timedelta(hours=hours) <= left <= cutoff]
+            assert abs(got[k][f"{span}_delay"] - sum(seen) / (len(seen) + 5)) < 1e-9
+            assert abs(got[k][f"{span}_late"] - sum(d > 15 for d in seen) / (len(seen) + 5)) < 1e-9
+
+
 def test_regression_beats_the_training_median(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     truth = _truth(spark, folder)
