@@ -31,6 +31,7 @@ from legworks.operators import quality as Q
 from legworks.operators import repair as REP
 from legworks.operators import reports as R
 from legworks.operators import rotations as ROT
+from legworks.operators.rule_counts import record_rule_counts, rule_totals
 from legworks.plans import daily as D
 from legworks.plans import salvage as SAL
 from legworks.sources import processed as PZ
@@ -340,6 +341,13 @@ def validation_gate(
     return result.report
 
 
+def landing_rule_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule report over all landings, added up from the counts kept for each landing date."""
+    kept = new_location(spark, "rule-counts")
+    record_rule_counts(_rows(spark, tables_dir), kept)
+    return rule_totals(spark, kept)
+
+
 def quality_trend_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.quality_trend(_rows(spark, tables_dir), ["ingest_date", "data_source"])
 
@@ -414,8 +422,7 @@ def reconcile_counts(spark: SparkSession, tables_dir: str, run_date: str = DEFAU
     """Write all curated rows, read them back, and compare counts and partition keys."""
     zone = new_location(spark, "reconcile")
     written = PZ.write_processed(curated_all(spark, tables_dir, run_date), zone)
-    back = PZ.read_processed(spark, zone)
-    return A.reconcile(spark, written, back)
+    return A.reconcile(spark, written, PZ.read_for_counts(spark, zone))
 
 
 def parquet_read_back(spark: SparkSession, tables_dir: str, day: str = DEFAULT_LANDING_DATE,

@@ -12,13 +12,13 @@ from legworks.operators.projection import parse_run_date
 def reconcile(spark: SparkSession, written_rows: int, read_back: DataFrame) -> DataFrame:
     """One row: rows handed to the write, rows read back, read-back rows with a null partition key.
 
-    ``written_rows`` is observed during the write; the read-back side is one
-    aggregation over the partition columns only, which come from folder names.
+    ``written_rows`` is observed during the write. The read-back side is counted per
+    partition, so that a zone read for counts answers from its file footers.
     """
     any_null = F.greatest(*[F.col(c).isNull() for c in S.PARTITION_NAMES])
-    back = read_back.agg(
-        F.count(F.lit(1)).alias("read_rows"),
-        F.count_if(any_null).alias("null_partition_keys"),
+    back = read_back.groupBy(*S.PARTITION_NAMES).agg(F.count(F.lit(1)).alias("rows")).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("read_rows"),
+        F.coalesce(F.sum(F.when(any_null, F.col("rows"))), F.lit(0)).alias("null_partition_keys"),
     )
     return back.select(
         F.lit(written_rows).cast("long").alias("written_rows"),

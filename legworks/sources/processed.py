@@ -112,6 +112,17 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.curated_schema()).parquet(path)
 
 
+def read_for_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The zone in a session of its own, where row counts per partition come from Parquet footers.
+
+    Spark pushes counts into the scan only with its newer Parquet reader, which is set per session.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return read_processed(session, path)
+
+
 def read_day(spark: SparkSession, path: str, run_date: str | _dt.date) -> DataFrame:
     """One day of the processed zone; the filter prunes every other day's folders."""
     d = parse_run_date(run_date)
@@ -142,7 +153,7 @@ def partition_counts(spark: SparkSession, path: str, *, name: str = "row_count")
         return spark.createDataFrame(
             [], f"year int, month int, day int, origin string, {name} bigint"
         )
-    return read_processed(spark, path).groupBy(*S.PARTITION_NAMES).agg(F.count(F.lit(1)).alias(name))
+    return read_for_counts(spark, path).groupBy(*S.PARTITION_NAMES).agg(F.count(F.lit(1)).alias(name))
 
 
 def partition_layout(spark: SparkSession, path: str, where=None) -> DataFrame:

@@ -101,6 +101,9 @@ def test_reconcile_and_read_back(spark, scratch):
     r = reconcile(spark, written, back).collect()[0]
     assert (r.written_rows, r.read_rows, r.null_partition_keys, r.matched) == (3, 3, 0, True)
     assert sorted(x.origin for x in back.select("origin").collect()) == ["007", "AAA", "UNK"]
+    counted = reconcile(spark, written + 1, P.read_for_counts(spark, zone))
+    assert tuple(counted.collect()[0]) == (4, 3, 0, False)
+    assert "PushedAggregation: [COUNT(*)]" in counted._jdf.queryExecution().executedPlan().toString()
     plan = P.read_day(spark, zone, "2025-07-15")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
 
