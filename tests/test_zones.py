@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from legworks import schema as S
+from legworks.jobs import utc_session
 from legworks.operators.curate import curate_flights
 from legworks.plans import daily as D
 from legworks.sources import processed as P
@@ -189,3 +190,13 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_small_partition(spark, sc
     assert report == {"AAA": (20, 1), "UNK": (10, 1)}
     numbers = lambda path: sorted(r.flight_number for r in P.read_processed(spark, path).collect())
     assert numbers(target) == numbers(zone)
+
+
+def test_small_loads_write_their_many_partitions_in_several_tasks(spark, scratch):
+    rows = text_rows(spark, [leg(flight_number=str(k), origin=f"A{chr(65 + k % 26)}{chr(65 + k // 26)}") for k in range(60)])
+    zone = os.path.join(scratch, "zone")
+    utc_session(spark)
+    P.write_processed(curate_flights(rows, "2025-07-15"), zone)
+    written = P.read_processed(spark, zone).select(F.regexp_extract("_metadata.file_path", r"part-(\d+)", 1).alias("task"))
+    assert written.distinct().count() > 1
+    assert written.count() == 60
