@@ -200,3 +200,17 @@ def test_small_loads_write_their_many_partitions_in_several_tasks(spark, scratch
     written = P.read_processed(spark, zone).select(F.regexp_extract("_metadata.file_path", r"part-(\d+)", 1).alias("task"))
     assert written.distinct().count() > 1
     assert written.count() == 60
+
+
+def test_late_legs_leave_the_other_legs_of_their_date_where_they_are(spark, scratch):
+    table = os.path.join(scratch, "legs")
+    want = {str(k): 10 for k in range(20)}
+    D.merge_batch(spark, D.keyed_legs(text_rows(spark, [leg(flight_number=n) for n in want])), table)
+    for late in range(1, D.MOST_FOLDERS + 2):
+        day = f"2025-07-{15 + late}"
+        D.merge_batch(spark, D.keyed_legs(text_rows(spark, [leg(flight_number=str(late), ingest_date=day, arr_delay_minutes="70")])), table)
+        want[str(late)] = 70
+        rows = spark.read.parquet(f"{table}/legs/merge={late + 1}").count()
+        assert rows == (20 if late == D.MOST_FOLDERS else 1)
+    got = D.read_leg_table(spark, table).collect()
+    assert {r.flight_number: r.arr_delay_minutes for r in got} == want and len(got) == 20
