@@ -5,6 +5,7 @@ All rows and files are made up for the tests.
 
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 from legworks.operators import curate, history, profiles, reports, rotations
 from legworks.plans import daily, nightly, salvage
@@ -113,6 +114,11 @@ def test_nightly_refresh_refuses_bad_dates_and_takes_early_ones_again(spark, scr
     first = nightly.accepted_legs(spark, root, [date(2025, 7, 15)], files)
     nightly.add_landing(first, legs, summary)
     assert {tuple(r) for r in nightly.read_summary(spark, summary).collect()} == want
+    # Damaged on purpose for this test: the legs of an airport that the next landing has none of. They need no reading.
+    for damaged in Path(legs).glob("year=2025/month=7/day=14/origin=CCC/*.parquet"):
+        damaged.write_bytes(b"damaged")
+    nightly.add_landing(nightly.accepted_legs(spark, root, [date(2025, 7, 16)], files), legs, summary)
+    assert {tuple(r) for r in nightly.read_summary(spark, summary).collect()} == want
 
 
 def test_late_arrivals_are_compared_with_other_airlines_at_the_airport_that_day(spark):
