@@ -27,7 +27,10 @@ def test_risk_model_ranks_late_legs(spark, data_dir):
 
 def test_nowcast_ranks_late_legs_of_later_weeks(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
-    scored = jobs.delay_nowcast(spark, folder).cache()
+    scored = jobs.delay_nowcast(spark, folder)
+    # What models see of the legs is stored once, not worked out again for every week.
+    assert "Window" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    scored = scored.cache()
     truth = _truth(spark, folder).where("flight_date >= '2025-07-07' and not coalesce(cancelled, false) and arr_delay_minutes is not null")
     labelled = scored.join(truth, list(S.LEG_KEY)).withColumn("label", (F.col("arr_delay_minutes") > 15).cast("double"))
     assert scored.count() == truth.count() == labelled.where("score between 0 and 1").count()
