@@ -76,6 +76,11 @@ def test_diversion_alone_never_fails_the_gate(spark):
     assert _by(result.report, "rule")["diversion"]["failed_rows"] == 1
 
 
+def test_rules_behind_the_reasons_are_compiled(spark):
+    flagged = Q.with_reasons(text_rows(spark, [leg()]))
+    assert "lambda" not in flagged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_reasons_and_trend(spark):
     rows = [leg(), leg(airline_code="x9", taxi_in_minutes="-2"), leg(origin=" aaa ")]
     reasons = [r.reasons for r in Q.with_reasons(text_rows(spark, rows)).collect()]
