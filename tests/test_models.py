@@ -4,12 +4,14 @@ import os
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from legworks import jobs
 from legworks import schema as S
 from legworks.operators import nowcast
+from tests.helpers import leg, text_rows
 
 
 def _truth(spark, folder):
@@ -25,6 +27,19 @@ def test_risk_model_ranks_late_legs(spark, data_dir):
     assert auc >= 0.55
 
 
+@pytest.mark.parametrize("job", [jobs.delay_risk_model])
+def test_models_read_stored_legs_instead_of_cleaning_them_for_every_pass(spark, scratch, job):
+    """The legs are made up."""
+    rows = [
+        leg(flight_number=str(k), flight_date=day, scheduled_dep=f"{day}T10:00:00", arr_delay_minutes=str(k * 5), dep_delay_minutes=str(k * 4))
+        for k in range(8) for day in ("2025-07-14", "2025-08-14")
+    ]
+    text_rows(spark, rows).write.parquet(f"{scratch}/flight_rows.parquet")
+    scored = job(spark, scratch)
+    assert "Window" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert scored.count() == 8
+
+
 def test_nowcast_ranks_late_legs_of_later_weeks(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     scored = jobs.delay_nowcast(spark, folder)
