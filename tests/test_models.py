@@ -27,7 +27,7 @@ def test_risk_model_ranks_late_legs(spark, data_dir):
     assert auc >= 0.55
 
 
-@pytest.mark.parametrize("job", [jobs.delay_risk_model])
+@pytest.mark.parametrize("job", [jobs.delay_risk_model, jobs.arrival_delay_regression])
 def test_models_read_stored_legs_instead_of_cleaning_them_for_every_pass(spark, scratch, job):
     """The legs are made up."""
     rows = [
