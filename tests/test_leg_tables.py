@@ -68,7 +68,10 @@ def test_withdrawn_files_give_way_to_other_landings_and_can_come_back(spark, scr
         want[_key(r)] = (outcome, now and now.ingest_date, now and now.arr_delay_minutes)
     assert {w[0] for w in want.values()} == {"removed", "restored", "kept"}
     for _ in range(2):
-        got = daily.withdraw_files(spark, landed, files, scratch).collect()
+        outcome = daily.withdraw_files(spark, landed, files, scratch)
+        # The landed rows were cleaned and stored before; the outcome does not go back to them.
+        assert "InMemoryRelation" not in outcome._jdf.queryExecution().optimizedPlan().toString()
+        got = outcome.collect()
         assert len(got) == len(want) and {_key(r): (r.outcome, r.ingest_date, r.arr_delay_minutes) for r in got} == want
         assert table() == {k: (r.file_id, r.ingest_date, r.arr_delay_minutes) for k, r in left.items()}
 
