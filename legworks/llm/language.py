@@ -28,8 +28,8 @@ WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 FEATURES = 1 << 16
 #: Words after which a chain ends, also inside a longer text.
 CHAIN_WORDS = 256
-#: Words scored at a time, and words that a worker remembers the scores of.
-WORDS_AT_ONCE, REMEMBERED = 1_000_000, 250_000
+#: Words scored at a time, which bounds a worker's memory, and words that it remembers the scores of.
+WORDS_AT_ONCE, REMEMBERED = 100_000, 250_000
 UNDETERMINED = "und"
 
 

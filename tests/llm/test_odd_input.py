@@ -1,5 +1,7 @@
 """Missing and repeated ids, repeated texts and empty tables. All rows are made up for these tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +68,14 @@ def test_vectors_with_missing_or_repeated_ids(spark, ids):
     first = min((i for i in ids[:3] if i is not None), default=None)
     expected = [(i, 2, first, i is not None and i == first) for i in ids[:3]] + [(ids[3], 0, ids[3], ids[3] is not None)]
     assert sorted(map(str, map(tuple, vectors.link_vectors(table).collect()))) == sorted(map(str, expected))
+
+
+def test_words_of_many_texts_are_scored_a_part_at_a_time():
+    # Words made up for the test; every text repeats some of them.
+    texts = [" ".join("abcdefghij"[k % 10] * (1 + k % 7) for k in range(i, i + 300)) for i in range(2000)]
+    model = language.LanguageModel(["aa", "bb"], np.zeros((language.FEATURES, 2), np.float32), np.zeros((2, 2)))
+    tracemalloc.start()
+    shares = model.shares(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(shares, 0.5) and peak < 40e6
