@@ -30,3 +30,9 @@ def test_airports_are_broadcast(spark, data_dir):
 def test_curation_of_the_landing_table_never_shuffles(spark, data_dir):
     plan = _plan(jobs.curate_flights(spark, os.path.join(data_dir, "sf0.001")))
     assert "Exchange" not in plan and "PythonUDF" not in plan
+
+
+def test_file_profile_shuffles_digests_instead_of_the_text(spark, data_dir):
+    plan = _plan(jobs.source_file_profile(spark, os.path.join(data_dir, "sf0.001")))
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("airline_name" in line for line in shuffles)
